@@ -1,0 +1,26 @@
+"""Cohort jobs against their DuckDB statements, on the small and the odd tables."""
+
+import os
+
+import pytest
+
+from riskweave.plans import cohort
+
+from .oracle import assert_matches_sql, duck_views
+
+QUERIES = [
+    "class_distribution", "class_contrast", "correlation_matrix", "target_correlations", "flag_prevalence",
+    "crosstab_percent", "impute_median", "impute_mean", "impute_mode", "winsorize", "cleaning_audit",
+    "engineer_features", "prepare_cohort", "risk_by_bmi_and_comorbidity", "table_overview", "describe_numeric",
+    "describe_categorical", "missing_report", "minmax_normalize", "standard_scale", "one_hot_encode",
+    "ordinal_encode", "validate_patient_domain", "balanced_class_weights", "positive_class_weight",
+    "ingest_patients",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_sql(spark, data_dir, folder, name):
+    root = os.path.join(data_dir, folder)
+    df = getattr(cohort, name)(spark, root)
+    assert_matches_sql(df, duck_views(root), getattr(cohort, name.upper() + "_SQL"))
