@@ -94,8 +94,12 @@ class EncoderModel:
         names += list(self.ordinal)
         return names
 
-    def feature_exprs(self) -> dict[str, Column]:
+    def feature_exprs(self, missing_at_mean: bool = False) -> dict[str, Column]:
+        """Column expression per feature; with ``missing_at_mean`` a NULL scaled input becomes 0,
+        the value of the fitted mean, so a row with a gap can still be scored."""
         exprs: dict[str, Column] = {c: scale_expr(c, *self.scale[c]) for c in self.scaled}
+        if missing_at_mean:
+            exprs = {c: F.coalesce(e, F.lit(0.0)) for c, e in exprs.items()}
         for c, values in self.one_hot.items():
             exprs.update(one_hot_exprs(c, values))
         for c, levels in self.ordinal.items():
