@@ -8,6 +8,9 @@ aggregate. Nothing here collects raw rows.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,9 +128,59 @@ def class_contrast(df: DataFrame, columns, target: str = TARGET) -> DataFrame:
     )
 
 
+# Most missing-value patterns whose moments are combined on the driver (k + k(k+1)/2 sums each).
+MAX_NULL_PATTERNS = 4096
+
+
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:
-    """Pearson correlation and pairwise-complete row count for every ordered pair, one scan."""
+    """Pearson correlation and pairwise-complete row count for every ordered pair.
+
+    One scan groups rows by their pattern of missing columns and sums each
+    column and each product of two columns (plain sums, one buffer each,
+    combined map-side). Rows sharing a pattern are complete for the same
+    pairs, so a pair's moments are the sums over the patterns where both
+    columns are present. Like MLlib's Gramian, the small moment table (one
+    row per pattern) is combined on the driver; with more patterns than
+    ``MAX_NULL_PATTERNS`` every pair is aggregated directly instead.
+    """
     cols = list(columns)
+    k = len(cols)
+    xs = [F.col(c).cast("double") for c in cols]
+    mask = F.lit(0)
+    for i, x in enumerate(xs):
+        mask = mask + F.when(x.isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    sums = [F.sum(F.coalesce(x, F.lit(0.0))).alias(f"s{i}") for i, x in enumerate(xs)]
+    prods = [F.sum(F.coalesce(xs[i] * xs[j], F.lit(0.0))).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    per_mask = df.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("n"), *sums, *prods)
+    rows = per_mask.limit(MAX_NULL_PATTERNS + 1).collect()
+    if len(rows) > MAX_NULL_PATTERNS:
+        return _correlation_by_pair(df, cols)
+    masks = np.array([r["mask"] for r in rows], dtype=np.int64)
+    n = np.array([r["n"] for r in rows], dtype=np.float64)
+    s = np.array([[r[f"s{i}"] for i in range(k)] for r in rows], dtype=np.float64).reshape(len(rows), k)
+    p = np.zeros((len(rows), k, k))
+    for i in range(k):
+        for j in range(i, k):
+            p[:, i, j] = p[:, j, i] = [r[f"p{i}_{j}"] for r in rows]
+    out = []
+    for i in range(k):
+        for j in range(k):
+            w = (((masks >> i) & 1) == 0) & (((masks >> j) & 1) == 0)
+            nn = float(n[w].sum())
+            sa, sb = s[w, i].sum(), s[w, j].sum()
+            saa, sbb, sab = p[w, i, i].sum(), p[w, j, j].sum(), p[w, i, j].sum()
+            corr = None
+            if nn > 1:
+                sxx, syy, sxy = saa - sa * sa / nn, sbb - sb * sb / nn, sab - sa * sb / nn
+                # a variance at rounding level of the raw second moment is a constant column
+                if sxx > 1e-12 * abs(saa) and syy > 1e-12 * abs(sbb):
+                    corr = float(sxy / math.sqrt(sxx * syy))
+            out.append((cols[i], cols[j], corr, int(nn)))
+    return df.sparkSession.createDataFrame(out, "column_a string, column_b string, corr double, n_pairs bigint")
+
+
+def _correlation_by_pair(df: DataFrame, cols) -> DataFrame:
+    """Every pair's correlation and count as its own aggregate, in one scan."""
     aggs = []
     for i, a in enumerate(cols):
         for b in cols[i:]:

@@ -1,5 +1,7 @@
 """Core helpers against brute force: exact quantiles, bucketed ranks and running sums, rounding, draws."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -74,3 +76,19 @@ def test_keyed_uniform_ignores_partitioning(spark):
     a = {r.k: r.u for r in df.select("k", keyed_uniform(1, "t", "k").alias("u")).collect()}
     b = {r.k: r.u for r in df.repartition(9).select("k", keyed_uniform(1, "t", "k").alias("u")).collect()}
     assert a == b and all(0 < v < 1 for v in a.values())
+
+
+def test_correlation_fallback_matches_pattern_moments(spark, data_dir, monkeypatch):
+    from riskweave.operators import profiling
+    from riskweave.plans import cohort
+
+    root = os.path.join(data_dir, "odd")
+    fast = {(r["column_a"], r["column_b"]): r for r in cohort.correlation_matrix(spark, root).collect()}
+    monkeypatch.setattr(profiling, "MAX_NULL_PATTERNS", 0)
+    slow = {(r["column_a"], r["column_b"]): r for r in cohort.correlation_matrix(spark, root).collect()}
+    assert fast.keys() == slow.keys()
+    for key, r in slow.items():
+        assert fast[key]["n_pairs"] == r["n_pairs"]
+        assert (fast[key]["corr"] is None) == (r["corr"] is None)
+        if r["corr"] is not None:
+            assert abs(fast[key]["corr"] - r["corr"]) < 1e-9
