@@ -244,7 +244,7 @@ def positive_class_weight(spark: SparkSession, root: str) -> DataFrame:
     return positive_weight(read_cohort(spark, root))
 
 
-# ================================================================ reference SQL (DuckDB)
+# ================================================================ the same results in DuckDB SQL
 
 DISTINCT_PATIENTS_SQL = "SELECT DISTINCT * FROM patients"
 

@@ -52,7 +52,7 @@ def evaluate_image_models(spark: SparkSession, root: str) -> DataFrame:
     return board.withColumn("is_champion", F.row_number().over(order) == 1)
 
 
-# ================================================================ reference SQL (DuckDB)
+# ================================================================ the same results in DuckDB SQL
 
 LABELLED_LOGITS_SQL = r"""
 l AS (SELECT path, model, epoch, phase, logits,

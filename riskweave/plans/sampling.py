@@ -49,7 +49,7 @@ def inject_outliers(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
     return synth.inject_outliers(read_cohort(spark, root), seed).select(*PATIENT_COLUMNS)
 
 
-# ================================================================ reference SQL (DuckDB)
+# ================================================================ the same results in DuckDB SQL
 
 LABEL_BY_QUANTILE_SQL = """
 WITH p AS (SELECT DISTINCT * FROM patients),
