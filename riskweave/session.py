@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -25,23 +26,28 @@ def build_session(master: str | None = None, app_name: str = "riskweave", conf:
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(value)
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``, or one in the warehouse where that is unset."""
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value:
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(value)
+    return value
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage before an iterative step.
+    """Cut lineage before an iterative step with a reliable checkpoint, which survives the loss of an executor."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return the table read back.
 
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint, survives executor loss); without one they are persisted
-    to memory and disk, and a lost block is recomputed from lineage.
+    Later steps then read compressed columns that every executor can reach,
+    and neither repeat the work behind them nor depend on an executor's disk.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
