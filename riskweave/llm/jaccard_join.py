@@ -15,6 +15,7 @@ from riskweave.session import stored
 from .components import components, linked_roots, sized
 from .shingles import shingle_sets
 from .texts import text_parts
+from .vectors import runs
 
 #: Similarity in hundredths from which two documents are linked.
 LEAST_PERCENT = 75
@@ -31,6 +32,40 @@ def prefix_length(n: int) -> int:
     return n + (-LEAST_PERCENT * n) // 100 + 1
 
 
+def digest(shingles: np.ndarray) -> bytes:
+    """16 bytes that are equal for equal sets."""
+    product = np.bitwise_xor.reduce(shingles * (shingles | np.uint64(1)))
+    return int(shingles.sum(dtype=np.uint64)).to_bytes(8) + int(product).to_bytes(8)
+
+
+def cell_counts(shingles: np.ndarray) -> np.ndarray:
+    """A set's shingles counted by hash range, in a power of two of ranges that hold two to four each."""
+    bits = max(1, (len(shingles) // 4).bit_length())
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8)
+
+
+def may_match(sizes: np.ndarray, cells: list[np.ndarray]) -> np.ndarray:
+    """Which sets have another of fitting length whose counts by hash range leave room for the overlap asked for.
+
+    This is the suffix filter: it needs a thirtieth of the sets themselves.
+    """
+    order = np.argsort(sizes, kind="stable")
+    keep = np.zeros(len(sizes), bool)
+    for width in np.unique([len(c) for c in cells]):
+        # A fitting partner has the same ranges or, if longer, ranges of half the width.
+        near = [i for i in order if len(cells[i]) in (width, 2 * width)]
+        table = np.array([c.reshape(width, -1).sum(axis=1) for c in (cells[i] for i in near)], np.uint8)
+        near, length = np.array(near), sizes[near]
+        ends = np.searchsorted(length, 100 * length // LEAST_PERCENT, side="right")
+        for at in range(int(np.searchsorted([len(cells[i]) for i in near], width, side="right"))):
+            if at + 1 < ends[at]:
+                most = np.minimum(table[at], table[at + 1 : ends[at]]).sum(axis=1, dtype=np.int64)
+                fits = (100 + LEAST_PERCENT) * most >= LEAST_PERCENT * (length[at] + length[at + 1 : ends[at]])
+                keep[near[at]] |= fits.any()
+                keep[near[at + 1 : ends[at]][fits]] = True
+    return keep
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """Size and digest of every document's shingle set, and behind them each task's shingle counts by slot."""
 
@@ -43,19 +78,21 @@ def signatures(docs: DataFrame) -> DataFrame:
             )
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "digest": pa.array([int(s.sum(dtype=np.uint64)).to_bytes(8) + int(np.bitwise_xor.reduce(s * (s | np.uint64(1)))).to_bytes(8) for s in sets], pa.binary()),
+                "digest": pa.array([digest(s) for s in sets], pa.binary()),
+                "cells": pa.array([cell_counts(s).tobytes() for s in sets], pa.binary()),
                 "block": pa.nulls(len(sets), pa.int32()), "counts": pa.nulls(len(sets), pa.binary()),
             })
         if counts.any():
             blobs = [block.astype(np.int32).tobytes() for block in np.split(counts, COUNT_BLOCKS)]
             yield pa.record_batch({
                 "doc_id": pa.nulls(COUNT_BLOCKS, pa.int64()), "n_shingles": pa.nulls(COUNT_BLOCKS, pa.int64()),
-                "digest": pa.nulls(COUNT_BLOCKS, pa.binary()), "block": pa.array(range(COUNT_BLOCKS), pa.int32()),
+                "digest": pa.nulls(COUNT_BLOCKS, pa.binary()), "cells": pa.nulls(COUNT_BLOCKS, pa.binary()),
+                "block": pa.array(range(COUNT_BLOCKS), pa.int32()),
                 "counts": pa.array(blobs, pa.binary()),
             })
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, block int, counts binary"
+        sign, "doc_id long, n_shingles long, digest binary, cells binary, block int, counts binary"
     )
 
 
@@ -140,25 +177,12 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 ENTRY = np.dtype([("shingle", np.uint64), ("doc_id", np.int64), ("n", np.int32), ("place", np.int32)])
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted sets are similar; counts by hash range rule most pairs out before they are compared."""
-    total = LEAST_PERCENT * (len(a) + len(b))
-    if 100 * min(len(a), len(b)) < LEAST_PERCENT * max(len(a), len(b)):
-        return False
-    ranges = [np.diff(np.searchsorted(s, _RANGES)) for s in (a, b)]
-    if (100 + LEAST_PERCENT) * np.minimum(*ranges).sum() < total:
-        return False
-    return (100 + LEAST_PERCENT) * len(np.intersect1d(a, b, assume_unique=True)) >= total
-
-
-_RANGES = np.append(np.arange(0, 2**64, 2**58, dtype=np.uint64), np.uint64(2**64 - 1))
-
-
 def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
     """Square table of the pairs of sets that are similar."""
-    if len(sets) == 2:
-        return np.array([[False, similar(*sets)], [False, False]])
     sizes = np.array([len(s) for s in sets])
+    if len(sets) == 2:
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[False, (100 + LEAST_PERCENT) * common >= LEAST_PERCENT * sizes.sum()], [False, False]])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     met = times > 1
@@ -175,23 +199,40 @@ def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
     return (100 + LEAST_PERCENT) * overlap.astype(np.int64) >= LEAST_PERCENT * (sizes[:, None] + sizes)
 
 
-def verified_links(docs: DataFrame, shared: DataFrame) -> DataFrame:
+def verified_links(docs: DataFrame, signed: DataFrame, shared: DataFrame) -> DataFrame:
     """Links a, b that connect all similar documents among those that share a prefix shingle.
 
     All documents with a shingle in common are compared where its leader, the
     document in which it comes first, gathers them: large groups in pairs of
-    blocks. A group gives one link per connected document, not all its pairs.
+    blocks. Whole sets are fetched only for documents that pass the suffix
+    filter with another of their group, and a group gives one link per
+    connected document, not all its pairs.
     """
     leaders = shared.groupBy("shingle").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("leader"))
     member = stored(shared.join(leaders, "shingle").select("leader", "doc_id").distinct(), "members")
-    blocks = member.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = member.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     member = (
         member.join(blocks, "leader")
-        .select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("own"), other.alias("other"))
+        .select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("own"), other.alias("other"))
         .select("leader", "doc_id", "own", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
     )
-    member = sized(stored(member, "members"))
+
+    def suffix_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in runs(batches, 3):
+            cells = [np.frombuffer(c, np.uint8) for c in group["cells"].to_pylist()]
+            keep = may_match(group["n_shingles"].to_numpy(), cells)
+            if keep.any():
+                yield from group.drop_columns(["cells", "n_shingles"]).filter(pa.array(keep)).combine_chunks().to_batches()
+
+    cells = signed.where("block is null").select("doc_id", "n_shingles", "cells").dropDuplicates(["doc_id"])
+    keys = ["leader", "first", "second"]
+    member = sized(stored(
+        member.join(cells, "doc_id").select(*keys, "own", "doc_id", "n_shingles", "cells")
+        .repartition(*keys).sortWithinPartitions(*keys)
+        .mapInArrow(suffix_filter, "leader long, first long, second long, own long, doc_id long"),
+        "members",
+    ))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_parts(batches):
@@ -199,34 +240,23 @@ def verified_links(docs: DataFrame, shared: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": part.column("doc_id"), "shingles": sets})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, key = {}, None
-
-        def links() -> pa.RecordBatch:
-            ids = sorted(group)
-            linked = similar_pairs([np.frombuffer(group[i][1], np.uint64) for i in ids]) if len(ids) > 1 else np.zeros((len(ids),) * 2, bool)
-            if key and key[1] != key[2]:
-                own = np.array([group[i][0] for i in ids])
+        for (_, first, second), group in runs(batches, 3):
+            if group.num_rows < 2:
+                continue
+            group = group.sort_by("doc_id")
+            ids, own = group["doc_id"].to_numpy(), group["own"].to_numpy()
+            linked = similar_pairs([np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()])
+            if first != second:
                 linked &= own[:, None] != own
             root = linked_roots(linked)
             moved = np.flatnonzero(root != np.arange(len(ids)))
-            ids = np.array(ids, np.int64)
-            return pa.record_batch({"a": pa.array(ids[moved]), "b": pa.array(ids[root[moved]])})
-
-        for batch in batches:
-            for *at, own, doc_id, shingles in zip(*(column.to_pylist() for column in batch.columns)):
-                if at != key:
-                    if len(group) > 1:
-                        yield links()
-                    group, key = {}, at
-                group[doc_id] = own, shingles
-        if len(group) > 1:
-            yield links()
+            if len(moved):
+                yield pa.record_batch({"a": pa.array(ids[moved]), "b": pa.array(ids[root[moved]])})
 
     texts = docs.select("doc_id", "text").join(sized(stored(member.select("doc_id").distinct(), "members")), "doc_id", "left_semi")
     gathered = texts.mapInArrow(to_sets, "doc_id long, shingles binary").join(member, "doc_id")
     return (
-        gathered.select("leader", "first", "second", "own", "doc_id", "shingles")
-        .repartition("leader", "first", "second").sortWithinPartitions("leader", "first", "second")
+        gathered.select(*keys, "own", "doc_id", "shingles").repartition(*keys).sortWithinPartitions(*keys)
         .mapInArrow(compare, "a long, b long")
     )
 
@@ -253,7 +283,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     firsts = docs.select("doc_id", "text").join(sized(copies), "doc_id", "left_anti")
     shared = stored(shared_prefixes(firsts, slot_counts(signed)), "shared")
-    labels = components(verified_links(firsts, shared)).withColumnRenamed("id", "same_as")
+    labels = components(verified_links(firsts, signed, shared)).withColumnRenamed("id", "same_as")
     return (
         rows.join(sized(copies), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("same_as", "doc_id").alias("same_as"))
