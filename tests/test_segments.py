@@ -1,8 +1,10 @@
 """Segments: silhouette and centres against DuckDB and brute force, k-means laws, Ward merges."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -119,16 +121,43 @@ def test_ward_merge_matches_brute_force():
     assert G.ward_merge(line, np.ones(4), 2).tolist() == [0, 0, 1, 1]
 
 
-def test_segment_cohort_laws(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    out = S.segment_cohort(spark, root, restarts=2, sweep_restarts=1)
-    rows = out.collect()
+def test_full_silhouette_block_stays_small():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4096, 64))
+    x[:300] = x[0]  # equal rows
+    left = pd.DataFrame({"rid": range(4096), "label": np.arange(4096) % 3, "v": list(x)})
+    right = left.rename(columns={"label": "r_label", "v": "r_v"}).drop(columns="rid")
+    tracemalloc.start()
+    out = C._block_sums(left, right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 * 2**20
+    row = out[out.rid == 7].sort_values("to_label").dist_sum.to_numpy()
+    distance = np.sqrt(((x - x[7]) ** 2).sum(axis=1))
+    assert np.allclose(row, [distance[c::3].sum() for c in range(3)], rtol=1e-9)
+
+
+def test_equal_seeds_give_equal_clusters_under_any_partitioning(spark, data_dir):
+    vectors, _ = S.cohort_vectors(spark, os.path.join(data_dir, "sf0.001"))
+    found = []
+    for parts in (4, 7):
+        laid = C.fixed_layout(vectors.repartition(parts), "patient_id")
+        fit = C.fit_kmeans(laid, k=5, restarts=2, seed=3)
+        found.append((fit.wcss, sorted(map(tuple, C.assign_clusters(laid, fit, keep=["patient_id"]).select("patient_id", "cluster").collect()))))
+    assert abs(found[0][0] - found[1][0]) < 1e-6 * found[0][0] and found[0][1] == found[1][1]
+
+
+def test_segment_cohort_writes_all_its_tables(spark, data_dir, scratch_dir):
+    root, out = os.path.join(data_dir, "sf0.001"), os.path.join(scratch_dir, "segments")
+    primary = S.run_segment_cohort(spark, root, out, ks=(2, 3, 4), restarts=2, sweep_restarts=1)
+    table = {name: spark.read.parquet(f"{out}/{name}").collect() for name in ("sweep", "profiles", "comparison", "assignments")}
+    assert [r["k"] for r in sorted(table["sweep"])] == [2, 3, 4]
+    k = max(table["sweep"], key=lambda r: (r["silhouette"], -r["k"]))["k"]
+    methods = {r["method"]: r for r in table["comparison"]}
+    assert {r["k"] for r in table["comparison"]} == {k} and [m for m, r in methods.items() if r["is_primary"]] == [primary]
+    assert methods[primary]["silhouette"] == max(r["silhouette"] for r in methods.values())
+    rows = table["assignments"]
     assert len({r["patient_id"] for r in rows}) == len(rows) == S.cohort_vectors(spark, root)[0].count()
-    k = max(r["cluster_kmeans"] for r in rows) + 1
-    assert {r["cluster_hierarchical"] for r in rows} <= set(range(k))
-    labels = {}
-    for r in rows:
-        labels.setdefault(r["cluster_kmeans"], set()).add(r["cluster_label"])
-    assert all(len(v) == 1 for v in labels.values())
-    assert {v.pop() for v in labels.values()} <= {n for n, _ in G.SEGMENT_RULES}
-    assert out.where(F.col("cluster_label").isNull()).count() == 0
+    assert {r["cluster_kmeans"] for r in rows} == {r["cluster_hierarchical"] for r in rows} == set(range(k))
+    names = {int(r["segment"]): r["cluster_label"] for r in table["profiles"]}
+    assert all(names[r["cluster_kmeans"]] == r["cluster_label"] for r in rows)
