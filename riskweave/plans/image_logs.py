@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import image_scores as IS
 from ..operators.metrics import multiclass_from_pairs
+from ..session import checkpoint_dir
 from ..sources.tables import read_image_logits
 
 FINAL_EPOCH = 10
@@ -42,6 +45,43 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
     return IS.training_history(IS.labelled_logits(read_image_logits(spark, root)))
 
 
+HISTORY_DOCUMENT_SCHEMA = (
+    "map<string, array<struct<epoch:int, phase:string, train_loss:double, train_acc:double, val_loss:double, val_acc:double>>>"
+)
+
+
+def write_training_log(history: DataFrame, path: str) -> None:
+    """Write the training history as one JSON document: model name to its epoch records, epochs ascending.
+
+    The document has one record per model and epoch, whatever the number of images.
+    """
+    record = F.struct(*[F.col(c).cast(t).alias(c) for c, t in (
+        ("epoch", "int"), ("phase", "string"), ("train_loss", "double"), ("train_acc", "double"),
+        ("val_loss", "double"), ("val_acc", "double"))])
+    models = history.groupBy("model").agg(F.array_sort(F.collect_list(record)).alias("epochs"))
+    document = models.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("model", "epochs")))).alias("value"))
+    document.coalesce(1).write.text(path)
+
+
+def read_training_log(spark: SparkSession, path: str) -> DataFrame:
+    """One row per model with its epoch records, from the nested JSON document."""
+    document = spark.read.text(path, wholetext=True).select(F.from_json("value", HISTORY_DOCUMENT_SCHEMA).alias("log"))
+    return document.select(F.explode("log").alias("model", "epochs"))
+
+
+def select_checkpoint(spark: SparkSession, root: str) -> DataFrame:
+    """Each image model's epoch of lowest validation loss, taken from the written training log."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/training-log-{uuid.uuid4().hex}"
+    write_training_log(training_history(spark, root), path)
+    known = F.filter("epochs", lambda e: e["val_loss"].isNotNull())
+    ranked = F.array_sort(known, lambda a, b: F.when(a["val_loss"] < b["val_loss"], -1).when(
+        a["val_loss"] > b["val_loss"], 1).otherwise(a["epoch"] - b["epoch"]))
+    return read_training_log(spark, path).select(
+        "model", F.get(ranked, F.lit(0)).alias("best"), F.element_at("epochs", -1).alias("last")
+    ).select("model", F.col("best.epoch").alias("best_epoch"), "best.phase", "best.train_loss", "best.val_loss", "best.val_acc",
+             F.col("last.epoch").alias("last_epoch"), F.col("last.val_loss").alias("last_val_loss"))
+
+
 def evaluate_image_models(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy, macro F1 and recall per grade at the final epoch on test images, with the champion
     (highest macro F1, the embedding-head model winning ties)."""
@@ -121,3 +161,10 @@ m AS (SELECT model, n_images, round_even(acc, 4) AS accuracy,
 SELECT *, row_number() OVER (ORDER BY macro_f1 DESC, CASE WHEN model = 'transfer_head' THEN 0 ELSE 1 END, model) = 1 AS is_champion
 FROM m
 """
+
+SELECT_CHECKPOINT_SQL = "WITH h AS (" + TRAINING_HISTORY_SQL + """),
+b AS (SELECT * FROM h WHERE val_loss IS NOT NULL QUALIFY row_number() OVER (PARTITION BY model ORDER BY val_loss, epoch) = 1),
+l AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY model ORDER BY epoch DESC) = 1)
+SELECT l.model, b.epoch AS best_epoch, b.phase, b.train_loss, b.val_loss, b.val_acc, l.epoch AS last_epoch, l.val_loss AS last_val_loss
+FROM l LEFT JOIN b USING (model)
+"""
