@@ -10,7 +10,8 @@ order statistics in a few passes, each a map-side-combined aggregate:
 2. one aggregate counts the rows below and inside every bracket (and
    checks it; a failed bracket is widened to the column's full range);
    brackets still holding more than ``max_bracket_rows`` rows are
-   narrowed by another sketch over their own rows;
+   narrowed by another sketch over their own rows, and counted again,
+   until they hold fewer or only a few values shared by many rows;
 3. the rows inside the brackets are reduced to (value, count) pairs and a
    window per bracket, bounded by the bracket size, finds the values at
    the target ranks. Only those values reach the driver.
@@ -84,7 +85,7 @@ def exact_quantiles(
         if not tasks:
             return result
 
-        for _round in range(8):
+        while True:
             aggs = []
             for t, task in enumerate(tasks):
                 c = F.col(f"c{task['col']}")
@@ -95,11 +96,11 @@ def exact_quantiles(
             for t, task in enumerate(tasks):
                 below, inside = counts[f"b{t}"], counts[f"i{t}"]
                 if below > task["r0"] or below + inside < task["r1"] + 1:
-                    task["lo"], task["hi"] = task["mn"], task["mx"]
+                    task["lo"], task["hi"], task["settled"] = task["mn"], task["mx"], True
                     task["below"], task["inside"] = 0, task["n"]
                 else:
                     task["below"], task["inside"] = below, inside
-                if task["inside"] > max_bracket_rows and task["lo"] < task["hi"]:
+                if task["inside"] > max_bracket_rows and task["lo"] < task["hi"] and not task.get("settled"):
                     narrow.append(t)
             if not narrow:
                 break
@@ -118,10 +119,13 @@ def exact_quantiles(
             for t in narrow:
                 task = tasks[t]
                 new_lo, new_hi = sk[f"s{t}"]
+                before = task["lo"], task["hi"]
                 if rel[t][0] > 0:
                     task["lo"] = float(new_lo)
                 if rel[t][1] < 1:
                     task["hi"] = float(new_hi)
+                # a bracket that no longer narrows holds a few values shared by many rows
+                task["settled"] = before == (task["lo"], task["hi"])
 
         picks = []
         for t, task in enumerate(tasks):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,74 +129,57 @@ def class_contrast(df: DataFrame, columns, target: str = TARGET) -> DataFrame:
     )
 
 
-# Most missing-value patterns whose moments are combined on the driver (k + k(k+1)/2 sums each).
-MAX_NULL_PATTERNS = 4096
-
-
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:
     """Pearson correlation and pairwise-complete row count for every ordered pair.
 
     One scan groups rows by their pattern of missing columns and sums each
     column and each product of two columns (plain sums, one buffer each,
-    combined map-side). Rows sharing a pattern are complete for the same
-    pairs, so a pair's moments are the sums over the patterns where both
-    columns are present. Like MLlib's Gramian, the small moment table (one
-    row per pattern) is combined on the driver; with more patterns than
-    ``MAX_NULL_PATTERNS`` every pair is aggregated directly instead.
+    combined map-side), measured from the column's mean so that no digits are
+    lost. Rows sharing a pattern are complete for the same pairs, so a pair's
+    moments are the sums over the patterns where both columns are present;
+    tasks add those up for their own patterns first.
     """
     cols = list(columns)
     k = len(cols)
-    xs = [F.col(c).cast("double") for c in cols]
-    mask = F.lit(0)
+    centre = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    xs = [F.col(c).cast("double") - F.lit(centre[i] or 0.0) for i, c in enumerate(cols)]
+    mask = F.lit(0).cast("long")
     for i, x in enumerate(xs):
         mask = mask + F.when(x.isNull(), F.lit(1 << i)).otherwise(F.lit(0))
     sums = [F.sum(F.coalesce(x, F.lit(0.0))).alias(f"s{i}") for i, x in enumerate(xs)]
     prods = [F.sum(F.coalesce(xs[i] * xs[j], F.lit(0.0))).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
     per_mask = df.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("n"), *sums, *prods)
-    rows = per_mask.limit(MAX_NULL_PATTERNS + 1).collect()
-    if len(rows) > MAX_NULL_PATTERNS:
-        return _correlation_by_pair(df, cols)
-    masks = np.array([r["mask"] for r in rows], dtype=np.int64)
-    n = np.array([r["n"] for r in rows], dtype=np.float64)
-    s = np.array([[r[f"s{i}"] for i in range(k)] for r in rows], dtype=np.float64).reshape(len(rows), k)
-    p = np.zeros((len(rows), k, k))
-    for i in range(k):
-        for j in range(i, k):
-            p[:, i, j] = p[:, j, i] = [r[f"p{i}_{j}"] for r in rows]
+    first, second = np.triu_indices(k)
+
+    def add_up(batches):
+        total = np.zeros((6, len(first)))
+        for pdf in batches:
+            masks, n = pdf["mask"].to_numpy(), pdf["n"].to_numpy(dtype=np.float64)
+            s = pdf[[f"s{i}" for i in range(k)]].to_numpy()
+            p = pdf[[f"p{i}_{j}" for i, j in zip(first, second)]].to_numpy()
+            squares = pdf[[f"p{i}_{i}" for i in range(k)]].to_numpy()
+            full = ((masks[:, None] >> first) & 1 == 0) & ((masks[:, None] >> second) & 1 == 0)
+            for row, values in enumerate((n[:, None], s[:, first], s[:, second], squares[:, first], squares[:, second], p)):
+                total[row] += np.where(full, values, 0.0).sum(axis=0)
+        yield pd.DataFrame({"i": first, "j": second, **dict(zip(("n", "sa", "sb", "saa", "sbb", "sab"), total))})
+
+    moments = per_mask.mapInPandas(add_up, "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double")
+    moments = moments.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    # Without rows every pair still has its line.
+    pairs = df.sparkSession.createDataFrame([(int(i), int(j)) for i, j in zip(first, second)], "i int, j int")
     out = []
-    for i in range(k):
-        for j in range(k):
-            w = (((masks >> i) & 1) == 0) & (((masks >> j) & 1) == 0)
-            nn = float(n[w].sum())
-            sa, sb = s[w, i].sum(), s[w, j].sum()
-            saa, sbb, sab = p[w, i, i].sum(), p[w, j, j].sum(), p[w, i, j].sum()
-            corr = None
-            if nn > 1:
-                sxx, syy, sxy = saa - sa * sa / nn, sbb - sb * sb / nn, sab - sa * sb / nn
-                # a variance at rounding level of the raw second moment is a constant column
-                if sxx > 1e-12 * abs(saa) and syy > 1e-12 * abs(sbb):
-                    corr = float(sxy / math.sqrt(sxx * syy))
-            out.append((cols[i], cols[j], corr, int(nn)))
+    for r in pairs.join(moments, ["i", "j"], "left").fillna(0.0).collect():
+        corr = None
+        if r["n"] > 1:
+            sxx, syy = r["saa"] - r["sa"] ** 2 / r["n"], r["sbb"] - r["sb"] ** 2 / r["n"]
+            # a variance at rounding level of the second moment is a constant column
+            if sxx > 1e-12 * r["saa"] and syy > 1e-12 * r["sbb"]:
+                corr = (r["sab"] - r["sa"] * r["sb"] / r["n"]) / math.sqrt(sxx * syy)
+        a, b = cols[r["i"]], cols[r["j"]]
+        out += [(x, y, corr, int(r["n"])) for x, y in dict.fromkeys([(a, b), (b, a)])]
     return df.sparkSession.createDataFrame(out, "column_a string, column_b string, corr double, n_pairs bigint")
 
 
-def _correlation_by_pair(df: DataFrame, cols) -> DataFrame:
-    """Every pair's correlation and count as its own aggregate, in one scan."""
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(pearson(a, b).alias(f"r__{a}__{b}"))
-            aggs.append(F.regr_count(F.col(b).cast("double"), F.col(a).cast("double")).alias(f"n__{a}__{b}"))
-    wide = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            x, y = (a, b) if i <= j else (b, a)
-            structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                    F.col(f"r__{x}__{y}").alias("corr"), F.col(f"n__{x}__{y}").alias("n_pairs")))
-    return wide.select(F.explode(F.array(*structs)).alias("x")).select("x.*")
-
-
 def target_correlations(df: DataFrame, columns, target: str = TARGET) -> DataFrame:
     """Correlation of each column with the outcome, most protective first."""
     wide = df.agg(*[pearson(c, target).alias(c) for c in columns])

@@ -78,17 +78,21 @@ def test_keyed_uniform_ignores_partitioning(spark):
     assert a == b and all(0 < v < 1 for v in a.values())
 
 
-def test_correlation_fallback_matches_pattern_moments(spark, data_dir, monkeypatch):
+def test_correlations_with_many_missing_patterns_and_large_means(spark):
     from riskweave.operators import profiling
-    from riskweave.plans import cohort
-
-    root = os.path.join(data_dir, "odd")
-    fast = {(r["column_a"], r["column_b"]): r for r in cohort.correlation_matrix(spark, root).collect()}
-    monkeypatch.setattr(profiling, "MAX_NULL_PATTERNS", 0)
-    slow = {(r["column_a"], r["column_b"]): r for r in cohort.correlation_matrix(spark, root).collect()}
-    assert fast.keys() == slow.keys()
-    for key, r in slow.items():
-        assert fast[key]["n_pairs"] == r["n_pairs"]
-        assert (fast[key]["corr"] is None) == (r["corr"] is None)
-        if r["corr"] is not None:
-            assert abs(fast[key]["corr"] - r["corr"]) < 1e-9
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 14)) + rng.normal(size=(3000, 1))
+    x = x * 1e-3 + 1e6  # a mean that dwarfs the spread
+    x[rng.random(x.shape) < 0.4] = np.nan  # thousands of patterns
+    names = [f"c{i}" for i in range(14)]
+    frame = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in row) for row in x], ", ".join(f"{n} double" for n in names))
+    got = {(r["column_a"], r["column_b"]): r for r in profiling.correlation_matrix(frame, names).collect()}
+    assert len(got) == 14 * 14
+    for i in range(14):
+        for j in range(14):
+            both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
+            r = got[names[i], names[j]]
+            assert r["n_pairs"] == both.sum()
+            assert abs(r["corr"] - np.corrcoef(x[both, i], x[both, j])[0, 1]) < 1e-6
+    assert {r["n_pairs"] for r in profiling.correlation_matrix(frame.limit(0), names).collect()} == {0}
