@@ -44,8 +44,10 @@ def gram_hashes(flat: np.ndarray, length: int) -> np.ndarray:
 def anchored_stretches(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of starting positions whose MATCH_BYTES long strings have the same anchor.
 
-    Returns the anchors' hashes, the texts' rows, the first starts and the
-    numbers of starts. Equal strings have equal anchors, wherever they stand.
+    Returns the anchors' hashes, the texts' rows, the first starts, the
+    numbers of starts, and whether the anchor stands in the run more than
+    once, as in text that repeats itself. Equal strings have equal anchors,
+    wherever they stand.
     """
     least = gram_hashes(flat, GRAM_BYTES)
     # The low bits tell equal strings in one window apart, so a text that repeats itself gets an anchor for each.
@@ -59,10 +61,13 @@ def anchored_stretches(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     row = np.repeat(np.arange(len(lengths)), lengths)
     start = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     keys = least[start + bounds[row]]
+    anchors = np.cumsum(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    keys = keys >> np.uint64(7)
     first = np.ones(len(keys), bool)
     first[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1]) | (start[1:] % STRETCH == 0)
     first = np.flatnonzero(first)
-    return keys[first] >> np.uint64(7), row[first], start[first], np.diff(np.append(first, len(keys)))
+    last = np.append(first[1:], len(keys)) - 1
+    return keys[first], row[first], start[first], last - first + 1, anchors[last] > anchors[first]
 
 
 def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
@@ -74,16 +79,17 @@ def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_parts(batches):
-            keys, row, start, span = anchored_stretches(*flat_bytes(texts))
+            keys, row, start, span, again = anchored_stretches(*flat_bytes(texts))
             if not len(keys):
                 continue
             rows = np.zeros(len(keys), ANCHOR)
             rows["key"], rows["start"], rows["span"] = keys, start, span
             rows["doc_id"] = part.column("doc_id").to_numpy()[row]
             _, first, group, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            known = rows[times[group] > 1]
+            repeated = (times[group] > 1) | again
+            known = rows[repeated]
             asking = rows[first]
-            asking["known"] = times > 1
+            asking["known"] = repeated[first]
             bucket = np.concatenate([(asking["key"] % np.uint64(buckets)).astype(np.int64), -1 - known["doc_id"] % buckets])
             order = np.argsort(bucket, kind="stable")
             values, starts = np.unique(bucket[order], return_index=True)
@@ -161,11 +167,7 @@ def indexed_repeats(texts: DataFrame, common: list[int], buckets: int) -> DataFr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_parts(batches):
             seen: dict[tuple[int, bytes], tuple[int, int]] = {}
-            bucket, ids, starts, spans, strings = [], [], [], [], []
-
-            def put(b: int, doc_id: int, start: int, span: int, string: bytes | None) -> None:
-                bucket.append(b), ids.append(doc_id), starts.append(start), spans.append(span), strings.append(string)
-
+            repeats = []
             for doc_id, text, found in zip(part.column("doc_id").to_pylist(), texts.to_pylist(), part.column("stretches")):
                 raw = text.encode()
                 start_of, span_of, key_of = (found.values.field(i).to_numpy() for i in range(3))
@@ -181,13 +183,13 @@ def indexed_repeats(texts: DataFrame, common: list[int], buckets: int) -> DataFr
                         continue
                     later = max(place, other)  # of two equal stretches the later is a repeat throughout
                     seen[b, string] = min(place, other)
-                    put(-1 - later[0] % buckets, *later, span, None)
-            for (b, string), (doc_id, start) in seen.items():
-                put(b, doc_id, start, len(string) - MATCH_BYTES + 1, string)
-            yield pa.record_batch({
-                "bucket": pa.array(bucket, pa.int64()), "doc_id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int64()),
-                "span": pa.array(spans, pa.int64()), "string": pa.array(strings, pa.binary()),
-            })
+                    repeats.append((*later, later[1] + span))
+            ids, start, end = joined_stretches(np.array(repeats, np.int64).reshape(-1, 3))
+            yield stretch_rows(-1 - ids % buckets, ids, start, end - start, pa.nulls(len(ids), pa.binary()))
+            strings = [string for _, string in seen]
+            places = np.array([*seen.values()], np.int64).reshape(-1, 2)
+            spans = np.array([len(string) for string in strings], np.int64) - MATCH_BYTES + 1
+            yield stretch_rows(np.array([b for b, _ in seen], np.int64), *places.T, spans, pa.array(strings, pa.binary()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bucket,), group in runs(batches, 1):
@@ -206,12 +208,8 @@ def indexed_repeats(texts: DataFrame, common: list[int], buckets: int) -> DataFr
                 places = np.stack([np.repeat(ids[rows], span[rows]), np.repeat(start[rows], span[rows]) + offset], axis=1)
                 levels.add(windows.view(f"S{MATCH_BYTES}").ravel(), places)
             places = levels.finish()
-            if len(places):
-                places = places[np.lexsort((places[:, 1], places[:, 0]))]
-                first = np.ones(len(places), bool)
-                first[1:] = (places[1:, 0] != places[:-1, 0]) | (places[1:, 1] > places[:-1, 1] + 1)
-                last = np.append(np.flatnonzero(first)[1:] - 1, len(places) - 1)
-                yield stretches_of(places[first, 0], places[first, 1], places[last, 1] + MATCH_BYTES)
+            ids, start, end = joined_stretches(np.column_stack([places, places[:, 1] + 1]))
+            yield stretches_of(ids, start, end + MATCH_BYTES - 1)
 
     return (
         texts.mapInArrow(cut, "bucket long, doc_id long, start long, span long, string binary")
@@ -220,6 +218,26 @@ def indexed_repeats(texts: DataFrame, common: list[int], buckets: int) -> DataFr
     )
 
 
+def joined_stretches(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """doc_id, start and end of rows (doc_id, start, end), those that touch or overlap as one."""
+    if not len(rows):
+        return (np.zeros(0, np.int64),) * 3
+    ids, start, end = rows[np.lexsort((rows[:, 1], rows[:, 0]))].T
+    change = np.append(True, ids[1:] != ids[:-1])
+    # The furthest end so far within each document; documents are kept apart by a large step.
+    step = np.cumsum(change) * (int(end.max()) + 2)
+    reach = np.maximum.accumulate(end + step)
+    first = np.flatnonzero(change | np.append(True, start[1:] + step[1:] > reach[:-1]))
+    last = np.append(first[1:], len(ids)) - 1
+    return ids[first], start[first], (reach - step)[last]
+
+
+def stretch_rows(bucket: np.ndarray, ids: np.ndarray, start: np.ndarray, span: np.ndarray, strings: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({
+        "bucket": pa.array(bucket), "doc_id": pa.array(ids), "start": pa.array(start), "span": pa.array(span), "string": strings,
+    })
+
+
 def stretches_of(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": pa.array(ids), "start": pa.array(start), "end": pa.array(end)})
 
