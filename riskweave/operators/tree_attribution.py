@@ -34,16 +34,15 @@ def leaf_table(value: float, path: dict[int, tuple[float, float, float]]) -> Lea
     """``path`` maps each feature to its low and high bound and the share of cover that follows the path at its splits."""
     features, d = sorted(path), len(path)
     share = np.array([path[f][2] for f in features])
+    met = (np.arange(2**d)[:, None] >> np.arange(d) & 1).astype(np.float64)
+    weights = np.array([factorial(k) * factorial(d - 1 - k) / factorial(d) for k in range(d)])
     table = np.zeros((2**d, d))
-    for pattern in range(2**d):
-        met = np.array([pattern >> j & 1 for j in range(d)], dtype=float)
-        for j in range(d):
-            known = np.ones(1)  # coefficient k: all sets of k known features besides j
-            for i in range(d):
-                if i != j:
-                    known = np.append(known * share[i], 0.0) + np.append(0.0, known * met[i])
-            weights = [factorial(k) * factorial(d - 1 - k) / factorial(d) for k in range(d)]
-            table[pattern, j] = value * (met[j] - share[j]) * (known @ weights)
+    for j in range(d):
+        known = np.ones((2**d, 1))  # column k: the sum over all sets of k known features besides j
+        for i in range(d):
+            if i != j:
+                known = np.pad(known * share[i], ((0, 0), (0, 1))) + np.pad(known * met[:, i:i + 1], ((0, 0), (1, 0)))
+        table[:, j] = value * (met[:, j] - share[j]) * (known @ weights)
     return LeafTable(features, np.array([path[f][0] for f in features]), np.array([path[f][1] for f in features]), table)
 
 
