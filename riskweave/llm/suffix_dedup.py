@@ -41,6 +41,16 @@ def gram_hashes(flat: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def least_in_windows(values: np.ndarray, length: int) -> np.ndarray:
+    """Least of the ``length`` values that start at each position."""
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        values = np.minimum(values[: max(0, len(values) - step)], values[step:])
+        done += step
+    return values
+
+
 def anchored_stretches(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of starting positions whose MATCH_BYTES long strings have the same anchor.
 
@@ -49,25 +59,26 @@ def anchored_stretches(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     once, as in text that repeats itself. Equal strings have equal anchors,
     wherever they stand.
     """
-    least = gram_hashes(flat, GRAM_BYTES)
-    # The low bits tell equal strings in one window apart, so a text that repeats itself gets an anchor for each.
-    least = least & ~np.uint64(127) | np.arange(len(least)).astype(np.uint64) & np.uint64(127)
-    done = 1
-    while done < GRAMS:
-        step = min(done, GRAMS - done)
-        least = np.minimum(least[: max(0, len(least) - step)], least[step:])
-        done += step
+    low = np.uint64(127)
+    hashes = gram_hashes(flat, GRAM_BYTES) & ~low
+    # The low bits tell equal strings in one window apart. Numbered upwards and downwards, two different ones are least
+    # wherever a window holds the anchor more than once.
+    number = np.arange(len(hashes)).astype(np.uint64) & low
+    least = least_in_windows(hashes | number, GRAMS)
+    several = least ^ least_in_windows(hashes | number ^ low, GRAMS) != low
     lengths = np.maximum(np.diff(bounds) - MATCH_BYTES + 1, 0)
     row = np.repeat(np.arange(len(lengths)), lengths)
     start = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    keys = least[start + bounds[row]]
+    at = start + bounds[row]
+    keys, several = least[at], several[at]
     anchors = np.cumsum(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     keys = keys >> np.uint64(7)
     first = np.ones(len(keys), bool)
     first[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1]) | (start[1:] % STRETCH == 0)
     first = np.flatnonzero(first)
     last = np.append(first[1:], len(keys)) - 1
-    return keys[first], row[first], start[first], last - first + 1, anchors[last] > anchors[first]
+    again = (anchors[last] > anchors[first]) | np.logical_or.reduceat(several, first)
+    return keys[first], row[first], start[first], last - first + 1, again
 
 
 def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:

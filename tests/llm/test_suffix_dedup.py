@@ -52,6 +52,19 @@ def test_removal_equals_brute_force(spark, rows, monkeypatch, common):
             assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == expected[r.doc_id]
 
 
+def test_short_periodic_passages_lose_their_repeats_at_any_offset(spark):
+    """Made-up texts: passages of 101 to 168 bytes found nowhere else, each text with one at all 128 offsets."""
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    lengths = [101 + 37 * i % 68 for i in range(128)]
+    texts = ["".join(chr(i) * n + letters(257 - n) for i, n in enumerate(lengths))]
+    for n in (110, 125, 140, 155, 168):
+        texts.append("".join((letters(n - 100) * n)[:n] + letters(257 - n) for _ in range(128)))
+    rows = [*enumerate(texts)]
+    found = suffix_dedup.removed_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == brute(rows)
+
+
 def test_levels_merge_geometrically():
     levels = suffix_dedup.SuffixLevels()
     import numpy as np
