@@ -84,15 +84,16 @@ class UrlModel:
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, max_rows: int = TRAINING_ROWS) -> DataFrame:
     """page_id, host, path, rule, verdict and score for every row of ``pages``.
 
-    URLs that a rule covers are the labelled ones: a bounded sample of them
-    trains the model, which judges the rest. Null or malformed URLs have empty
+    URLs that a rule covers are the labelled ones: a bounded sample of them,
+    each taken once however many pages have it, trains the model, which judges
+    the rest. Null or malformed URLs have empty
     host and path, no rule, and the model's verdict on their text.
     """
     split = pages.select("page_id", "url", url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path"))
     ruled = split.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
     sample = (
         ruled.where("found is not null").select("url", (F.col("found.verdict") == "allow").alias("allowed"))
-        .orderBy(F.xxhash64("url"), "url").limit(max_rows).toPandas()
+        .distinct().orderBy(F.xxhash64("url"), "url").limit(max_rows).toPandas()
     )
     model = UrlModel(sample["url"].tolist(), sample["allowed"].to_numpy(np.float64))
 

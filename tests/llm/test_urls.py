@@ -52,6 +52,15 @@ def test_model_generalises_to_urls_without_a_rule():
     assert ((model.score(made[2000:]) >= 0.5) == allowed[2000:]).mean() > 0.98
 
 
+def test_copies_of_a_page_do_not_change_verdicts(spark):
+    """Made-up URLs, each on 20 pages: the model learns from as many URLs as if each stood on one."""
+    made = [f"http://{('example.net/en', 'shop.net', 'site.test')[i % 3]}/{i * 7919}" for i in range(600)]
+    once = spark.createDataFrame([*enumerate(made)], "page_id long, url string")
+    often = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    expected = {tuple(r) for r in urls.judge_urls(once, max_rows=200).collect()}
+    assert {tuple(r) for r in urls.judge_urls(often, max_rows=200).collect()} == expected
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert urls.judge_urls(pages).count() == 0
