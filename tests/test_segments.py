@@ -161,3 +161,27 @@ def test_segment_cohort_writes_all_its_tables(spark, data_dir, scratch_dir):
     assert {r["cluster_kmeans"] for r in rows} == {r["cluster_hierarchical"] for r in rows} == set(range(k))
     names = {int(r["segment"]): r["cluster_label"] for r in table["profiles"]}
     assert all(names[r["cluster_kmeans"]] == r["cluster_label"] for r in rows)
+
+
+def _line_silhouette(x, label):
+    """Mean silhouette of two clusters on a line, from sums over the sorted points."""
+    sums = []
+    for c in (0, 1):
+        points = np.sort(x[label == c])
+        before, below = np.append(0, np.cumsum(points)), np.searchsorted(points, x)
+        sums.append(x * (2 * below - len(points)) + before[-1] - 2 * before[below])
+    sizes = np.bincount(label)
+    own = np.choose(label, sums) / (sizes[label] - 1)
+    other = np.choose(1 - label, sums) / sizes[1 - label]
+    return ((other - own) / np.maximum(own, other)).mean()
+
+
+def test_segmentations_are_compared_over_all_patients(spark):
+    x = np.random.default_rng(4).random(21_000)
+    labels = {"kmeans": (x > 0.52).astype(int), "hierarchical": (x > 0.485).astype(int)}
+    clusters = spark.createDataFrame(pd.DataFrame({
+        "patient_id": range(len(x)), "x": x, **{f"cluster_{m}": label for m, label in labels.items()}}))
+    rows = S.compared(spark, clusters.withColumn("vec", F.array("x")), 2).collect()
+    expected = {m: _line_silhouette(x, label) for m, label in labels.items()}
+    assert {r["method"]: r["silhouette"] for r in rows} == pytest.approx(expected, abs=1e-9)
+    assert [r["method"] for r in rows if r["is_primary"]] == [max(expected, key=expected.get)]
