@@ -62,7 +62,8 @@ def block_trees(turns: DataFrame, halves: list[DataFrame], root: int) -> list[Da
     trees = [top.withColumn("tree", F.lit(root).cast("long"))]
     for both in reversed(halves):
         cut = both.join(trees[0], ["conv_id", "block"])
-        names = cut.groupBy("tree", "block", "left").agg(F.min("conv_id").alias("name"))
+        # Stored, so that a prefix common to very many conversations can be split in the join.
+        names = stored(cut.groupBy("tree", "block", "left").agg(F.min("conv_id").alias("name")), "trie-names")
         upper = F.struct((F.col("block") * 2).alias("block"), "tree")
         lower = F.when(F.col("right").isNotNull(), F.struct((F.col("block") * 2 + 1).alias("block"), F.col("name").alias("tree")))
         parts = cut.join(names, ["tree", "block", "left"]).select("conv_id", F.explode(F.array(upper, lower)).alias("part"))
