@@ -25,6 +25,8 @@ FILTER_ROWS, BLOCK_ROWS = 400, 1024
 SHARED_FILTERS = 14.0
 #: Rotations, each with its own code.
 CODES = 16
+#: Vectors that the common direction of all is taken from, at most: those with the smallest hashes.
+CENTRE_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -32,33 +34,46 @@ class CapFilters:
     """Directions made of one code word for each half of a rotated vector; a filter is the cap around a direction.
 
     There are several rotations, each with a code of its own, so that a vector
-    that lies badly for one is caught by another.
+    that lies badly for one is caught by another. Filters apply to what is left
+    of a unit vector without ``centre``, the mean of all, so that vectors which
+    share a direction don't crowd into the caps around it.
     """
 
     rotations: np.ndarray  # (codes, width, width)
     words: np.ndarray  # (codes, 2, words, width / 2)
     threshold: float
+    centre: np.ndarray
+    spread: float
 
     @classmethod
-    def fit(cls, size: int, width: int, seed: int = 23) -> CapFilters:
-        """Caps so small that each holds about FILTER_ROWS of ``size`` vectors, and as many as recall asks for."""
+    def fit(cls, size: int, sample: np.ndarray, seed: int = 23) -> CapFilters:
+        """Caps so small that each holds about FILTER_ROWS of ``size`` vectors, and as many as recall asks for.
+
+        ``sample`` holds some of the unit vectors.
+        """
         rng = np.random.default_rng(seed)
+        width = sample.shape[1]
+        centre = sample.mean(axis=0) if len(sample) else np.zeros(width)
+        spread = max(0.2, 1 - centre @ centre) ** 0.5
+        # Distances stay as they are without the centre, but count for more among shorter vectors.
+        least = 1 - (1 - LEAST_COSINE) / spread**2
         share = min(0.05, FILTER_ROWS / max(1, size))
         cut = NormalDist().inv_cdf(1 - share)
         # Chance that a vector at the least cosine is in a cap that holds the other one.
         depth = np.linspace(cut, cut + 6, 2001)
         weight = np.exp(-(depth**2) / 2)
-        tail = [1 - NormalDist().cdf((cut - LEAST_COSINE * x) / (1 - LEAST_COSINE**2) ** 0.5) for x in depth]
+        tail = [1 - NormalDist().cdf((cut - least * x) / (1 - least**2) ** 0.5) for x in depth]
         both = float((weight * tail).sum() / weight.sum())
         count = int(np.ceil((SHARED_FILTERS / both / share / CODES) ** 0.5))
         width += width % 2
         words = rng.normal(size=(CODES, 2, count, width // 2))
         words /= np.linalg.norm(words, axis=3, keepdims=True) * 2**0.5
         rotations = np.linalg.qr(rng.normal(size=(CODES, width, width)))[0]
-        return cls(rotations, words, cut / width**0.5)
+        return cls(rotations, words, cut / width**0.5, centre, spread)
 
     def decode(self, unit: np.ndarray) -> list[np.ndarray]:
         """For each unit vector, all filters whose direction it exceeds the threshold with, in rising order."""
+        unit = (unit - self.centre) / self.spread
         if unit.shape[1] % 2:
             unit = np.pad(unit, ((0, 0), (0, 1)))
         count = self.words.shape[2]
@@ -119,9 +134,8 @@ def cap_links(vectors: DataFrame, filters: CapFilters) -> DataFrame:
                 "vec_id": pa.array(ids[busy]), "n_links": pa.array(n_links.astype(np.int64)), "root": pa.array(ids[busy][root]),
             })
 
-    decoded = stored(
-        vectors.mapInArrow(decode, "vec_id long, embedding array<float>, copies long, filters array<long>"), "filters"
-    )
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    decoded = stored(vectors.mapInArrow(decode, f"vec_id long, embedding {kind}, copies long, filters array<long>"), "filters")
     entries = decoded.select(F.explode("filters").alias("at"), "vec_id")
     blocks = entries.groupBy("at").count().where("count > 1").select("at", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
     return (
@@ -147,11 +161,13 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     usable = usable_vectors(embeddings)
     classes = stored(
         usable.distinct().groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        .select("vec_id", usable["embedding"].cast("array<float>"), "copies"),
+        .select("vec_id", "embedding", "copies"),
         "vectors",
     )
-    size, width = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    found = stored(cap_links(classes, CapFilters.fit(size, width or 2)), "cap-links")
+    some = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CENTRE_ROWS).toArrow()
+    rows = matrix(some["embedding"]) if some.num_rows else np.zeros((0, 2))
+    filters = CapFilters.fit(classes.count(), rows / np.linalg.norm(rows, axis=1, keepdims=True))
+    found = stored(cap_links(classes, filters), "cap-links")
     labels = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     totals = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     per_class = stored(

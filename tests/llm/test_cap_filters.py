@@ -4,13 +4,13 @@ import pytest
 from riskweave.llm import cap_filters
 
 
-def brute(rows, least=0.9):
+def brute(rows, least=0.9, kind=np.float32):
     """Links and components of all pairs, one by one group of vectors at a time."""
     ids = sorted({i for i, v in rows if i is not None})
     vector = {i: v for i, v in rows if i is not None}
     good = [i for i in ids if vector[i] is not None and len(vector[i]) == 16 and None not in vector[i]
             and np.isfinite(vector[i]).all() and any(vector[i])]
-    x = np.array([vector[i] for i in good], dtype=np.float32).astype(np.float64)
+    x = np.array([vector[i] for i in good], dtype=kind).astype(np.float64)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     linked = x @ x.T >= least
     links = dict.fromkeys(ids, 0) | {i: int(row.sum()) - 1 for i, row in zip(good, linked)}
@@ -48,3 +48,27 @@ def test_links_equal_brute_force(spark, monkeypatch, block):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert cap_filters.near_duplicate_vectors(empty).count() == 0
+
+
+def test_copies_of_doubles_link(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(30, 16)).tolist()
+    rows = [*enumerate(vectors + vectors[:5])]
+    table = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, n_links int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in cap_filters.near_duplicate_vectors(table).collect()}
+    links, component = brute(rows, kind=np.float64)
+    assert found == {i: (links[i], component[i]) for i in links} and found[32] == (1, 2)
+
+
+def test_a_common_direction_does_not_fill_filters():
+    rng = np.random.default_rng(7)
+    rows = rng.normal(size=(20_000, 64)) + 1.2 * np.ones(64)  # a mean cosine of about 0.6
+    near = rows[:400] + rng.normal(size=(400, 64)) * 0.5
+    unit, near = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rows, near))
+    linked = np.flatnonzero((unit[:400] * near).sum(axis=1) >= 0.9)
+    filters = cap_filters.CapFilters.fit(len(unit), unit[:4096])
+    found = filters.decode(unit)
+    sizes = np.bincount(np.unique(np.concatenate(found), return_inverse=True)[1])
+    assert sizes.max() < 0.05 * len(unit)
+    shared = [len(np.intersect1d(found[i], other)) > 0 for i, other in zip(linked, filters.decode(near[linked]))]
+    assert len(linked) > 300 and np.mean(shared) >= 0.95
