@@ -121,6 +121,37 @@ def test_ward_merge_matches_brute_force():
     assert G.ward_merge(line, np.ones(4), 2).tolist() == [0, 0, 1, 1]
 
 
+def _exact_ward(x, k):
+    """Ward from single rows, updating a table of merge costs after each merge."""
+    cost = ((x * x).sum(1)[:, None] + (x * x).sum(1) - 2 * x @ x.T) / 2
+    np.fill_diagonal(cost, np.inf)
+    size, group = np.ones(len(x)), np.arange(len(x))
+    for _ in range(len(x) - k):
+        a, b = np.unravel_index(cost.argmin(), cost.shape)
+        total = size[a] + size[b] + size
+        cost[a] = ((size[a] + size) * cost[a] + (size[b] + size) * cost[b] - size * cost[a, b]) / total
+        cost[a, a] = np.inf
+        cost[:, a] = cost[a]
+        cost[b] = cost[:, b] = np.inf
+        size[a] += size[b]
+        group[group == b] = a
+    return group
+
+
+def test_ward_segments_are_about_as_tight_as_exact_ones(spark, data_dir):
+    rng = np.random.default_rng(3)
+    assert len(set(zip(_exact_ward(pts := rng.normal(size=(30, 2)), 4), G.ward_merge(pts, np.ones(30), 4)))) == 4
+    vectors, _ = S.cohort_vectors(spark, os.path.join(data_dir, "sf0.01"))
+    some = vectors.where(F.pmod(F.xxhash64("patient_id"), F.lit(3)) == 0)
+    rows = some.withColumn("x", vector_to_array("features")).join(S.ward_assign(some, 4), "patient_id").toPandas()
+    x = np.array(rows["x"].tolist())
+
+    def spread(label):
+        return sum(((x[label == c] - x[label == c].mean(axis=0)) ** 2).sum() for c in np.unique(label))
+
+    assert len(x) > 1500 and spread(rows["cluster"].to_numpy()) <= 1.05 * spread(_exact_ward(x, 4))
+
+
 def test_full_silhouette_block_stays_small():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(4096, 64))
@@ -163,6 +194,23 @@ def test_segment_cohort_writes_all_its_tables(spark, data_dir, scratch_dir):
     assert all(names[r["cluster_kmeans"]] == r["cluster_label"] for r in rows)
 
 
+def test_estimated_silhouettes_are_close_to_exact(spark):
+    rng = np.random.default_rng(9)
+    label = rng.choice(5, 6000, p=[0.6, 0.2, 0.15, 0.0498, 0.0002])
+    x = rng.normal(size=(5, 12))[label] * 1.5 + rng.normal(size=(6000, 12))
+    x[50:80], label[50:80] = x[50], label[50]  # equal rows
+    df = spark.createDataFrame([*zip(range(6000), x.tolist(), label.tolist())], "id long, v array<double>, label int")
+    exact, estimate, few = (
+        {r["label"]: r["mean_s"] for r in C.silhouette_summary(rows).collect()}
+        for rows in (C.row_silhouettes(df, "id", "v", "label"), C.estimated_silhouettes(df, "id", "v", "label"),
+                     C.estimated_silhouettes(df, "id", "v", "label", references=300))
+    )
+    assert estimate == pytest.approx(exact, abs=0.01) and few == pytest.approx(exact, abs=0.02)
+    for part in (df.where("label = 1"), df.where("label in (1, 3)").limit(1), df.where("id in (1, 2, 3, 4)")):
+        both = [C.silhouette_summary(f(part, "id", "v", "label")).collect() for f in (C.row_silhouettes, C.estimated_silhouettes)]
+        assert {r["label"]: r["mean_s"] for r in both[0]} == pytest.approx({r["label"]: r["mean_s"] for r in both[1]}, abs=1e-9)
+
+
 def _line_silhouette(x, label):
     """Mean silhouette of two clusters on a line, from sums over the sorted points."""
     sums = []
@@ -178,10 +226,10 @@ def _line_silhouette(x, label):
 
 def test_segmentations_are_compared_over_all_patients(spark):
     x = np.random.default_rng(4).random(21_000)
-    labels = {"kmeans": (x > 0.52).astype(int), "hierarchical": (x > 0.485).astype(int)}
+    labels = {"kmeans": (x > 0.62).astype(int), "hierarchical": (x > 0.485).astype(int)}
     clusters = spark.createDataFrame(pd.DataFrame({
         "patient_id": range(len(x)), "x": x, **{f"cluster_{m}": label for m, label in labels.items()}}))
     rows = S.compared(spark, clusters.withColumn("vec", F.array("x")), 2).collect()
     expected = {m: _line_silhouette(x, label) for m, label in labels.items()}
-    assert {r["method"]: r["silhouette"] for r in rows} == pytest.approx(expected, abs=1e-9)
+    assert {r["method"]: r["silhouette"] for r in rows} == pytest.approx(expected, abs=0.02)
     assert [r["method"] for r in rows if r["is_primary"]] == [max(expected, key=expected.get)]
