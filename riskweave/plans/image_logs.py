@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +93,20 @@ def evaluate_image_models(spark: SparkSession, root: str) -> DataFrame:
     return board.withColumn("is_champion", F.row_number().over(order) == 1)
 
 
+def run_evaluate_image_models(spark: SparkSession, root: str, networks: dict[str, str], out_dir: str) -> str:
+    """Write the confusion counts and figures of all models, and the champion's network where grading loads it.
+
+    ``networks`` names the folder of each model's saved network. Returns the
+    folder of the champion's copy, for ``image_models.grade_images``.
+    """
+    image_confusion_matrix(spark, root).write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    evaluate_image_models(spark, root).write.mode("overwrite").parquet(f"{out_dir}/figures")
+    champion = spark.read.parquet(f"{out_dir}/figures").where("is_champion").first()["model"]
+    network = MultilayerPerceptronClassificationModel.load(networks[champion])
+    network.write().overwrite().save(f"{out_dir}/champion")
+    return f"{out_dir}/champion"
+
+
 # ================================================================ the same results in DuckDB SQL
 
 LABELLED_LOGITS_SQL = r"""

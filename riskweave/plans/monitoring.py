@@ -61,35 +61,43 @@ def value_counts(rows: DataFrame, columns: list[str], kind: str, *keys: str) ->
         F.count(F.lit(1)).alias("n"))
 
 
+def with_cohort_share(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Each requested value with the cohort's rows up to it (``c_upto``) and at it (``c``), found in one pass over both."""
+    values = asked.select("feature", "value", F.lit(0).alias("c")).union(known.select("feature", "value", F.col("n").alias("c")))
+    summed = materialize(values.where("value is not null").groupBy("feature", "value").agg(F.sum("c").alias("c")))
+    upto = bucketed_running_sum(summed, ["feature"], "value", ["c"]).select("feature", "value", "c", F.col("cum_c").alias("c_upto"))
+    return asked.join(upto, ["feature", "value"])
+
+
 def monitor_request_drift(spark: SparkSession, root: str) -> DataFrame:
     """Distance between each month's accepted requests and the cohort, column by column.
 
     Numbers and flags are compared by the largest gap of their cumulative
-    shares, text by half the summed differences in share.
+    shares, text by half the summed differences in share. Between two values
+    of a month's requests only the cohort's share moves, and only upwards, so
+    the gap peaks at a requested value or just below one. The cohort is
+    counted once for all months.
     """
     accepted = R.validate(read_requests(spark, root)).where("accepted").withColumn(
         "month", F.trunc(F.to_date("submitted_at"), "month"))
     cohort = materialize(R.normalize_categories(read_cohort(spark, root)))
-    keys, months = ["month", "feature"], None
-    parts = []
+    keys, parts = ["month", "feature"], []
     for columns, kind in ((NUMBER_COLUMNS, "double"), (TEXT_COLUMNS, "string")):
-        asked = materialize(value_counts(accepted, columns, kind, "month"))
-        if months is None:
-            months = asked.select("month").distinct()  # a few calendar months
-        known = value_counts(cohort, columns, kind).join(F.broadcast(months))
-        both = materialize(asked.select(*keys, "value", "n", F.lit(0).alias("c")).union(
-            known.select(*keys, "value", F.lit(0).alias("n"), F.col("n").alias("c"))
-        ).groupBy(*keys, "value").agg(F.sum("n").alias("n"), F.sum("c").alias("c")))
-        filled = F.col("value").isNotNull()
-        totals = both.groupBy(*keys).agg(
-            F.sum("n").alias("n_requests"), F.sum("c").alias("n_cohort"),
-            *[F.coalesce(F.sum(F.when(filled, F.col(x))), F.lit(0)).alias(f"{x}_filled") for x in ("n", "c")])
-        values = both.where(filled)
+        asked, known = materialize(value_counts(accepted, columns, kind, "month")), materialize(value_counts(cohort, columns, kind))
+        filled = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0))
+        in_cohort = known.groupBy("feature").agg(F.sum("n").alias("n_cohort"), filled.alias("c_filled"))  # a row per column
+        totals = asked.groupBy(*keys).agg(F.sum("n").alias("n_requests"), filled.alias("n_filled")).join(F.broadcast(in_cohort), "feature")
+        share, cohort_share = (lambda x: F.try_divide(x, F.col("n_filled"))), (lambda x: F.try_divide(x, F.col("c_filled")))
         if kind == "double":
-            values = bucketed_running_sum(values, keys, "value", ["n", "c"]).select(
-                *keys, F.col("cum_n").alias("n"), F.col("cum_c").alias("c"))
-        gap = F.abs(F.try_divide(F.col("n"), F.col("n_filled")) - F.try_divide(F.col("c"), F.col("c_filled")))
-        drift = F.max(gap) if kind == "double" else F.sum(gap) / 2
+            running = bucketed_running_sum(asked.where("value is not null"), keys, "value", ["n"])
+            values = with_cohort_share(running, known)
+            at = F.abs(share(F.col("cum_n")) - cohort_share(F.col("c_upto")))
+            below = F.abs(share(F.col("cum_n") - F.col("n")) - cohort_share(F.col("c_upto") - F.col("c")))
+            drift = F.max(F.greatest(at, below))
+        else:
+            values = asked.join(known.withColumnRenamed("n", "c"), ["feature", "value"], "left")
+            common = F.least(share(F.col("n")), cohort_share(F.coalesce("c", F.lit(0))))
+            drift = 1 - F.sum(F.when(F.col("value").isNotNull(), common))
         drifts = values.join(totals, keys).groupBy(*keys).agg(drift.alias("drift"))
         parts.append(totals.join(drifts, keys, "left").select(
             *keys, "n_requests", (1 - F.col("n_filled") / F.col("n_requests")).alias("null_share"),

@@ -27,21 +27,28 @@ def embedding_rows(spark: SparkSession, root: str, seed: int = SEED) -> DataFram
     return stratified_split(rows, seed, 0.2, key="vec_id", label="label")
 
 
-# L2 strengths tried by cross-validation on the training rows; the largest is close to the class
-# prior alone, chosen when the vectors carry no signal the folds can confirm.
+# L2 strengths tried by cross-validation on the training rows; the largest is close to the
+# class shares alone, chosen when the vectors carry no signal the folds can confirm.
 REG_GRID = (0.001, 0.01, 0.1, 1.0, 100.0)
 CV_FOLDS = 3
 
 
 def fit_head(train: DataFrame, max_iter: int = 200, seed: int = SEED):
-    """Multinomial logistic regression on the vector elements; its L2 strength is chosen by
-    cross-validated accuracy over the training rows only."""
+    """Multinomial logistic regression on the vector elements.
+
+    Its L2 strength is the largest whose cross-validated accuracy over the
+    training rows lies within one standard error of the best.
+    """
     head = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label", maxIter=max_iter)
     grid = ParamGridBuilder().addGrid(head.regParam, list(REG_GRID)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
     cv = CrossValidator(estimator=head, estimatorParamMaps=grid, evaluator=evaluator, numFolds=CV_FOLDS,
                         seed=seed, parallelism=len(REG_GRID))
-    return cv.fit(train).bestModel
+    tried = cv.fit(train)
+    best = max(range(len(REG_GRID)), key=lambda i: tried.avgMetrics[i])
+    least = tried.avgMetrics[best] - tried.stdMetrics[best] / CV_FOLDS**0.5
+    strength = max(reg for reg, accuracy in zip(REG_GRID, tried.avgMetrics) if accuracy >= least)
+    return head.copy({head.regParam: strength}).fit(train)
 
 
 def predict_head(model, rows: DataFrame) -> DataFrame:

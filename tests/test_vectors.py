@@ -1,7 +1,9 @@
 """Embedding head: held-out rows are exactly the stratified fifth, predictions come from training labels."""
 
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskweave.plans import vectors
@@ -17,3 +19,10 @@ def test_embedding_head_laws(spark, data_dir):
     assert all(r["predicted"] in train_labels and 0 <= r["probability"] <= 1 for r in out)
     per_label = rows.groupBy("label").agg(F.count_if(F.col("split") == "test").alias("t"), F.count(F.lit(1)).alias("n"))
     assert all(abs(r["t"] - 0.2 * r["n"]) < 1 for r in per_label.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_accuracy_reaches_the_largest_share(spark, data_dir, scratch_dir, folder):
+    rows = vectors.run_fit_embedding_head(spark, os.path.join(data_dir, folder), f"{scratch_dir}/head").collect()
+    right = sum(r["label"] == r["predicted"] for r in rows)
+    assert right >= max(Counter(r["label"] for r in rows).values())
