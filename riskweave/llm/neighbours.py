@@ -98,6 +98,9 @@ class Router:
 
     def tune(self, rows: np.ndarray, nearest: int, recall: float) -> None:
         """Search as many partitions as held-back vectors need to find ``recall`` of their true neighbours."""
+        if not len(rows):
+            self.probes = self.output.shape[1]
+            return
         chances = self.chances(rows)
         home = chances.argmax(axis=1)
         place = np.argsort(np.argsort(-chances, axis=1), axis=1)  # of each partition in a vector's order
@@ -112,17 +115,17 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit_router(vectors: DataFrame, size: int, nearest: int = NEAREST, seed: int = 31) -> Router:
-    """Learn partitions from a bounded sample of ``vectors``; few vectors make a single partition."""
+    """Learn partitions, two at least, from a bounded sample of ``vectors``."""
     rng = np.random.default_rng(seed)
-    parts = 1 << max(0, min(size // PARTITION_ROWS, MOST_PARTITIONS).bit_length() - 1) if size >= 2 * PARTITION_ROWS else 1
+    parts = 1 << max(1, min(size // PARTITION_ROWS, MOST_PARTITIONS).bit_length() - 1)
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(TRAINING_ROWS + TUNING_ROWS).toArrow()
-    rows = matrix(sample["embedding"]) if sample.num_rows else np.zeros((0, 1))
-    if parts == 1:
-        width = rows.shape[1]
-        return Router(np.zeros((width, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1))
-    training = rows[:TRAINING_ROWS]
+    if not sample.num_rows:
+        return Router(np.zeros((1, 1)), np.zeros(1), np.zeros((1, parts)), np.zeros(parts))
+    rows = matrix(sample["embedding"])
+    held_back = len(rows) * TUNING_ROWS // (TRAINING_ROWS + TUNING_ROWS)
+    training, tuning = rows[: len(rows) - held_back], rows[len(rows) - held_back :]
     router = Router.fit(training, balanced_partitions(neighbour_graph(training), parts, rng), parts, rng)
-    router.tune(rows[TRAINING_ROWS:], nearest, RECALL)
+    router.tune(tuning, nearest, RECALL)
     return router
 
 

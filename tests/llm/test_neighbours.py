@@ -22,7 +22,8 @@ def found(frame):
     return out
 
 
-def test_one_partition_is_exact(spark):
+def test_searching_all_partitions_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RECALL", 2.0)
     rng = np.random.default_rng(3)
     rows = np.float32(rng.normal(size=(90, 8)))
     rows[40:80] = rows[3]  # equal vectors tie
@@ -50,6 +51,18 @@ def test_recall_with_learned_partitions(spark, monkeypatch, block):
     assert all(scores.get((q, i), s) == s for q in got for i, s in got[q])
 
 
+def test_small_tables_are_routed_too(spark):
+    rng = np.random.default_rng(6)
+    rows = np.float32(rng.normal(size=(30, 24))[rng.integers(0, 30, 2000)] + 0.4 * rng.normal(size=(2000, 24)))
+    table = spark.createDataFrame([(i, v, 0, 0) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<float>, part int, score int")
+    router = neighbours.fit_router(table, 2000)
+    assert router.output.shape[1] == 2 and router.probes <= 2
+    assert np.bincount(router.chances(np.float64(rows)).argmax(axis=1)).min() > 500
+    got = found(neighbours.nearest_vectors(table, F.col("vec_id") % 20 == 0))
+    expected = brute(list(range(2000)), np.float64(rows), range(0, 2000, 20))
+    assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in expected[q]}) / 20 for q in expected]) >= 0.95
+
+
 def test_halves_are_balanced():
     rng = np.random.default_rng(5)
     rows = rng.normal(size=(1000, 6))
