@@ -34,7 +34,8 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
         "conv_id", F.coalesce("turn", F.lit(-(1 << 63))).alias("_turn"),
         digest(F.concat(F.char_length(role), F.lit(":"), role, text)).alias("code"), word_count(text).alias("words"),
     )
-    ranked = bucketed_row_number(rows, ["conv_id"], ["_turn", "code"], "_rank")
+    # Ranking reads its input several times, so the texts are reduced to digests once.
+    ranked = bucketed_row_number(stored(rows, "trie-digests"), ["conv_id"], ["_turn", "code"], "_rank")
     return ranked.select("conv_id", (F.col("_rank") + 1).cast("long").alias("depth"), "code", "words")
 
 
