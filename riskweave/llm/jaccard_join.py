@@ -23,6 +23,8 @@ LEAST_PERCENT = 75
 COUNT_BITS, COUNT_BLOCKS = 20, 64
 #: Prefix shingles that meet in one task, and documents compared in one block.
 BUCKET_ROWS, BLOCK_ROWS = 400_000, 1024
+#: Documents of a large group that are compared with all its others, on average.
+CENTRES = 32
 #: Cells of the table in which overlaps are added up at a time.
 OVERLAP_CELLS = 4_000_000
 
@@ -44,10 +46,11 @@ def cell_counts(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8)
 
 
-def may_match(sizes: np.ndarray, cells: list[np.ndarray]) -> np.ndarray:
-    """Which sets have another of fitting length whose counts by hash range leave room for the overlap asked for.
+def may_match(sizes: np.ndarray, cells: list[np.ndarray], side: np.ndarray) -> np.ndarray:
+    """Which sets have another, on a different side, of fitting length and with room for the overlap asked for.
 
-    This is the suffix filter: it needs a thirtieth of the sets themselves.
+    The room is what their counts by hash range have in common. This is the
+    suffix filter: it needs a thirtieth of the sets themselves.
     """
     order = np.argsort(sizes, kind="stable")
     keep = np.zeros(len(sizes), bool)
@@ -55,12 +58,13 @@ def may_match(sizes: np.ndarray, cells: list[np.ndarray]) -> np.ndarray:
         # A fitting partner has the same ranges or, if longer, ranges of half the width.
         near = [i for i in order if len(cells[i]) in (width, 2 * width)]
         table = np.array([c.reshape(width, -1).sum(axis=1) for c in (cells[i] for i in near)], np.uint8)
-        near, length = np.array(near), sizes[near]
+        near, length, beside = np.array(near), sizes[near], side[near]
         ends = np.searchsorted(length, 100 * length // LEAST_PERCENT, side="right")
         for at in range(int(np.searchsorted([len(cells[i]) for i in near], width, side="right"))):
             if at + 1 < ends[at]:
                 most = np.minimum(table[at], table[at + 1 : ends[at]]).sum(axis=1, dtype=np.int64)
                 fits = (100 + LEAST_PERCENT) * most >= LEAST_PERCENT * (length[at] + length[at + 1 : ends[at]])
+                fits &= beside[at + 1 : ends[at]] != beside[at]
                 keep[near[at]] |= fits.any()
                 keep[near[at + 1 : ends[at]][fits]] = True
     return keep
@@ -199,37 +203,31 @@ def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
     return (100 + LEAST_PERCENT) * overlap.astype(np.int64) >= LEAST_PERCENT * (sizes[:, None] + sizes)
 
 
-def verified_links(docs: DataFrame, signed: DataFrame, shared: DataFrame) -> DataFrame:
-    """Links a, b that connect all similar documents among those that share a prefix shingle.
+KEYS = ["leader", "first", "second"]
 
-    All documents with a shingle in common are compared where its leader, the
-    document in which it comes first, gathers them: large groups in pairs of
-    blocks. Whole sets are fetched only for documents that pass the suffix
-    filter with another of their group, and a group gives one link per
-    connected document, not all its pairs.
+
+def block_links(docs: DataFrame, cells: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links a, b that connect all similar documents within each pair of blocks.
+
+    ``placed`` has a row for every document of a pair (leader, first, second)
+    and its own block; two different blocks are compared only with each other.
+    Whole sets are fetched only for documents that pass the suffix filter, and
+    a pair of blocks gives one link per connected document, not all its pairs.
     """
-    leaders = shared.groupBy("shingle").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("leader"))
-    member = stored(shared.join(leaders, "shingle").select("leader", "doc_id").distinct(), "members")
-    blocks = member.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    member = (
-        member.join(blocks, "leader")
-        .select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("own"), other.alias("other"))
-        .select("leader", "doc_id", "own", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
-    )
+
+    def sides(first: int, second: int, own: np.ndarray) -> np.ndarray:
+        return np.arange(len(own)) if first == second else own
 
     def suffix_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in runs(batches, 3):
-            cells = [np.frombuffer(c, np.uint8) for c in group["cells"].to_pylist()]
-            keep = may_match(group["n_shingles"].to_numpy(), cells)
+        for (_, first, second), group in runs(batches, 3):
+            counts = [np.frombuffer(c, np.uint8) for c in group["cells"].to_pylist()]
+            keep = may_match(group["n_shingles"].to_numpy(), counts, sides(first, second, group["own"].to_numpy()))
             if keep.any():
                 yield from group.drop_columns(["cells", "n_shingles"]).filter(pa.array(keep)).combine_chunks().to_batches()
 
-    cells = signed.where("block is null").select("doc_id", "n_shingles", "cells").dropDuplicates(["doc_id"])
-    keys = ["leader", "first", "second"]
     member = sized(stored(
-        member.join(cells, "doc_id").select(*keys, "own", "doc_id", "n_shingles", "cells")
-        .repartition(*keys).sortWithinPartitions(*keys)
+        placed.join(cells, "doc_id").select(*KEYS, "own", "doc_id", "n_shingles", "cells")
+        .repartition(*KEYS).sortWithinPartitions(*KEYS)
         .mapInArrow(suffix_filter, "leader long, first long, second long, own long, doc_id long"),
         "members",
     ))
@@ -244,11 +242,9 @@ def verified_links(docs: DataFrame, signed: DataFrame, shared: DataFrame) -> Dat
             if group.num_rows < 2:
                 continue
             group = group.sort_by("doc_id")
-            ids, own = group["doc_id"].to_numpy(), group["own"].to_numpy()
+            ids, side = group["doc_id"].to_numpy(), sides(first, second, group["own"].to_numpy())
             linked = similar_pairs([np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()])
-            if first != second:
-                linked &= own[:, None] != own
-            root = linked_roots(linked)
+            root = linked_roots(linked & (side[:, None] != side))
             moved = np.flatnonzero(root != np.arange(len(ids)))
             if len(moved):
                 yield pa.record_batch({"a": pa.array(ids[moved]), "b": pa.array(ids[root[moved]])})
@@ -256,11 +252,66 @@ def verified_links(docs: DataFrame, signed: DataFrame, shared: DataFrame) -> Dat
     texts = docs.select("doc_id", "text").join(sized(stored(member.select("doc_id").distinct(), "members")), "doc_id", "left_semi")
     gathered = texts.mapInArrow(to_sets, "doc_id long, shingles binary").join(member, "doc_id")
     return (
-        gathered.select(*keys, "own", "doc_id", "shingles").repartition(*keys).sortWithinPartitions(*keys)
+        gathered.select(*KEYS, "own", "doc_id", "shingles").repartition(*KEYS).sortWithinPartitions(*KEYS)
         .mapInArrow(compare, "a long, b long")
     )
 
 
+def unsettled_blocks(member: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of blocks still to be compared in large groups, whose documents ``labels`` connects in part.
+
+    A group's largest component needs no comparison within itself. Its blocks
+    meet only those of the other documents, which also meet one another.
+    """
+    member = stored(
+        member.where(f"n > {BLOCK_ROWS}").join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .select("leader", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("component_id")),
+        "large-groups",
+    )
+    largest = (
+        member.groupBy("leader", "n", "component_id").agg(F.count("*").alias("size"))
+        .groupBy("leader", "n").agg(F.max(F.struct("size", "component_id")).alias("main")).where("main.size < n")
+        .select(
+            "leader", F.col("main.component_id").alias("main"), F.ceil(F.col("main.size") / BLOCK_ROWS).alias("settled"),
+            F.ceil((F.col("n") - F.col("main.size")) / BLOCK_ROWS).alias("open"),
+        )
+    )
+    draw, is_main = F.xxhash64("doc_id"), F.col("component_id") == F.col("main")
+    return (
+        member.join(largest, "leader")
+        .withColumn("own", F.when(is_main, F.pmod(draw, "settled")).otherwise(F.col("settled") + F.pmod(draw, "open")))
+        .withColumn("from", F.when(is_main, F.col("settled")).otherwise(F.lit(0)))
+        .select("leader", "doc_id", "own", F.explode(F.sequence("from", F.col("settled") + F.col("open") - 1)).alias("other"))
+        .select("leader", "doc_id", "own", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+    )
+
+
+def linked_components(docs: DataFrame, signed: DataFrame, shared: DataFrame) -> DataFrame:
+    """id and component_id of all documents similar to another among those that share a prefix shingle.
+
+    All documents with a shingle in common are compared where its leader, the
+    document in which it comes first, gathers them. Large groups are cut into
+    blocks, and some documents drawn as centres join every block, so that near
+    copies connect at a cost in proportion to their number. Only documents
+    that are then still apart are compared across blocks.
+    """
+    leaders = shared.groupBy("shingle").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("leader"))
+    member = stored(shared.join(leaders, "shingle").select("leader", "doc_id").distinct(), "members")
+    member = member.join(member.groupBy("leader").agg(F.count("*").alias("n")), "leader")
+    cells = signed.where("block is null").select("doc_id", "n_shingles", "cells").dropDuplicates(["doc_id"])
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    centre = (F.col("n") > BLOCK_ROWS) & (F.pmod(F.xxhash64("leader", "doc_id"), "n") < CENTRES)
+    block = F.explode(F.when(centre, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own)))
+    placed = member.select("leader", "doc_id", block.alias("own")).withColumns({"first": F.col("own"), "second": F.col("own")})
+    links = stored(block_links(docs, cells, placed), "links")
+    labels = components(links)
+    apart = stored(unsettled_blocks(member, labels), "apart")
+    if apart.isEmpty():
+        return labels
+    return components(links.union(block_links(docs, cells, apart)))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
@@ -283,7 +334,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     firsts = docs.select("doc_id", "text").join(sized(copies), "doc_id", "left_anti")
     shared = stored(shared_prefixes(firsts, slot_counts(signed)), "shared")
-    labels = components(verified_links(firsts, signed, shared)).withColumnRenamed("id", "same_as")
+    labels = linked_components(firsts, signed, shared).withColumnRenamed("id", "same_as")
     return (
         rows.join(sized(copies), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("same_as", "doc_id").alias("same_as"))

@@ -77,3 +77,15 @@ def test_distinct_documents_keep_rows_and_columns(spark, texts):
     assert kept.schema == docs.schema
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
     assert jaccard_join.distinct_documents(docs.limit(0)).count() == 0
+
+
+def test_connected_groups_need_no_further_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 50)
+    labels = spark.createDataFrame([(i, 0) for i in range(990)], "id long, component_id long")
+    for apart in (0, 10):  # documents that no link has reached yet
+        n = 990 + apart
+        member = spark.createDataFrame([(7, i, n) for i in range(n)], "leader long, doc_id long, n long")
+        blocks = jaccard_join.unsettled_blocks(member, labels).collect()
+        # Each settled document is placed once, beside the block of open ones, which joins all 20 settled blocks and itself.
+        assert len(blocks) == (990 + 10 * 21 if apart else 0)
+        assert all(row.second == 20 for row in blocks)
