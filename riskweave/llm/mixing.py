@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from riskweave.session import stored
 
+from .components import sized
+
 #: A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Draws are rounded to this many bins per source; a large source's words are met to within a bin.
 DRAW_BINS = 1024
+SEED = 17
 
 
 def word_count(text: Column) -> Column:
@@ -40,8 +43,13 @@ def fill_level(sources: DataFrame, budget: float) -> float:
         level = raised
 
 
+def draw_bin(doc_id: Column, seed: int) -> Column:
+    """A document's seeded draw."""
+    return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(DRAW_BINS)).cast("int")
+
+
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: int = 2, seed: int = 17
+    docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: int = 2, seed: int = SEED
 ) -> DataFrame:
     """How often each document enters a mix whose sources meet their target weights.
 
@@ -56,10 +64,22 @@ def mix_sources(
     words is not taken; rows that repeat a doc_id share its draw; an empty
     table gives no rows. Equal inputs give equal mixes.
     """
-    drawn = docs.select(
-        "doc_id", "source", "size",
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(DRAW_BINS)).cast("int").alias("bin"),
+    drawn = docs.select("doc_id", "source", "size", draw_bin(F.col("doc_id"), seed).alias("bin"))
+    plan = copy_plan(drawn, weights, share, max_epochs)
+    return (
+        drawn.alias("d")
+        .join(sized(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.bin") == F.col("p.bin")))
+        .select("doc_id", "d.source", "size", "source_size", "target", "copies")
+        .withColumn("taken", F.col("copies") * F.col("size"))
     )
+
+
+def copy_plan(drawn: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: int = 2) -> DataFrame:
+    """source, bin, source_size, target and copies: how often documents of each source and draw are taken.
+
+    ``drawn`` has source, bin and size of every document. The plan has at most
+    DRAW_BINS rows a source, however many documents there are.
+    """
     bins = stored(drawn.groupBy("source", "bin").agg(F.sum("size").alias("words")), "mix-bins")
     totals = bins.groupBy("source").agg(F.sum("words").alias("source_size")).alias("t")
     sources = stored(
@@ -90,16 +110,10 @@ def mix_sources(
         .withColumn("best", F.min("filler").over(by_source))
     )
     taken = F.col("fits") | F.coalesce(F.col("filler") == F.col("best"), F.lit(False))
-    plan = stored(
+    return stored(
         fitted.select("source", "bin", "source_size", "target", (F.col("epochs") + taken.cast("int")).alias("copies")),
         "mix-plan",
     )
-    return (
-        drawn.alias("d")
-        .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.bin") == F.col("p.bin")))
-        .select("doc_id", "d.source", "size", "source_size", "target", "copies")
-        .withColumn("taken", F.col("copies") * F.col("size"))
-    )
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2)) -> DataFrame:
@@ -114,8 +128,8 @@ def cycled_weights(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2)) -> Dat
 
 def mix_corpus(docs: DataFrame) -> DataFrame:
     """Copies per document of a corpus mixed to 150% of its words, no source repeated more than twice."""
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    return mix_sources(sized, cycled_weights(sized))
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    return mix_sources(sizes, cycled_weights(sizes))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -127,12 +141,15 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it.
 
-    Rows that share a doc_id share their copies.
+    Rows that share doc_id and source share their copies. Texts stay where
+    they are: only the plan of copies travels.
     """
-    copies = mix_corpus(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    rows = docs.select(F.struct("*").alias("doc"))
+    bin_ = draw_bin(F.col("doc_id"), SEED).alias("bin")
+    drawn = stored(docs.select("source", bin_, word_count(F.col("text")).alias("size")), "mix-sizes")
+    plan = sized(copy_plan(drawn, cycled_weights(drawn)).where("copies > 0"))
+    rows = docs.select(F.struct("*").alias("doc"), bin_)
     return (
-        rows.join(copies, F.col("doc.doc_id").eqNullSafe(copies["doc_id"]))
+        rows.join(plan, F.col("doc.source").eqNullSafe(plan["source"]) & (rows["bin"] == plan["bin"]))
         .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
         .select("doc.*")
     )
