@@ -25,7 +25,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out strings of 100 bytes that an earlier document, or the same one, already has."""
-    return unrepeated_documents(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    kept = unrepeated_documents(docs)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
