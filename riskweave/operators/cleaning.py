@@ -113,6 +113,36 @@ def approx_tukey_fences(df: DataFrame, columns, accuracy: int = 10_000, k: float
     return fence_counts(df, fences)
 
 
+def quantile_sketches(df: DataFrame, columns, batch: str, size: int = 1600) -> DataFrame:
+    """batch, column_name, n_values and sketch: what fences need to know of a batch of patients, in some kilobytes.
+
+    Append the rows to a stored table. ``sketch_fences`` then covers all
+    batches without reading their patients again. Columns without values have
+    no row; NaN counts as no value.
+    """
+    value = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns]))
+    return (
+        df.select(value.alias("v")).select("v.*").where("x IS NOT NULL AND NOT isnan(x)")
+        .groupBy("column_name").agg(F.count("x").alias("n_values"), F.kll_sketch_agg_double("x", F.lit(size)).alias("sketch"))
+        .select(F.lit(batch).alias("batch"), "column_name", "n_values", "sketch")
+    )
+
+
+def sketch_fences(sketches: DataFrame, k: float = 1.5) -> DataFrame:
+    """column_name, n_values, q1, q3, lower and upper over all batches in a table of ``quantile_sketches``.
+
+    A batch that was stored twice, as after a retry, counts once.
+    """
+    merged = sketches.dropDuplicates(["batch", "column_name"]).groupBy("column_name").agg(
+        F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch").alias("sketch")
+    )
+    q1, q3 = (F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for share in (0.25, 0.75))
+    spread = F.lit(k) * (F.col("q3") - F.col("q1"))
+    return merged.select("column_name", "n_values", q1.alias("q1"), q3.alias("q3")).withColumns(
+        {"lower": F.col("q1") - spread, "upper": F.col("q3") + spread}
+    )
+
+
 def fence_counts(df: DataFrame, fences: dict) -> DataFrame:
     """Rows per column: fences and exact counts strictly outside them (one pass)."""
     aggs = []

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskweave.operators import cleaning
 from riskweave.operators.synth import MISSING_RATES
 from riskweave.plans import cohort, sampling
 from riskweave.schema import ROLES
@@ -66,6 +67,23 @@ def test_approximate_fences(spark, root, patients):
         assert (r.n_below, r.n_above) == ((values < r.lower).sum(), (values > r.upper).sum())
 
 
+def test_stored_sketches_give_fences_over_all_batches(spark, root, patients, scratch_dir):
+    table = spark.read.parquet(f"{root}/patients.parquet").dropDuplicates(["patient_id"])
+    for batch in (0, 1, 2, 2):  # the last one is delivered again
+        part = table.where(f"pmod(hash(patient_id), 3) = {batch}").selectExpr("*", "CAST(NULL AS double) AS unknown")
+        cleaning.quantile_sketches(part, [*ROLES.capped, "unknown"], str(batch)).write.mode("append").parquet(f"{scratch_dir}/sketches")
+    found = cleaning.sketch_fences(spark.read.parquet(f"{scratch_dir}/sketches")).collect()
+    assert {r.column_name for r in found} == set(ROLES.capped)
+    for r in found:
+        values = np.sort(patients[r.column_name].dropna().to_numpy(float))
+        assert r.n_values == len(values)
+        for quartile, share in ((r.q1, 0.25), (r.q3, 0.75)):
+            low, high = np.searchsorted(values, quartile, "left"), np.searchsorted(values, quartile, "right")
+            assert low <= (share + 0.005) * len(values) and high >= (share - 0.005) * len(values) and high > low
+        spread = 1.5 * (r.q3 - r.q1)
+        assert (r.lower, r.upper) == pytest.approx((r.q1 - spread, r.q3 + spread))
+
+
 def test_injected_gaps_meet_their_rates(spark, root, patients):
     before = patients.set_index("patient_id")
     after = sampling.inject_missing(spark, root).toPandas().set_index("patient_id").loc[before.index]
