@@ -233,3 +233,19 @@ def test_segmentations_are_compared_over_all_patients(spark):
     expected = {m: _line_silhouette(x, label) for m, label in labels.items()}
     assert {r["method"]: r["silhouette"] for r in rows} == pytest.approx(expected, abs=0.02)
     assert [r["method"] for r in rows if r["is_primary"]] == [max(expected, key=expected.get)]
+
+
+def test_silhouette_rows_travel_to_few_blocks():
+    assert [C.grid_blocks(n) for n in (10, 4097, 50_000, 780_000)] == [1, 2, 12, 12]
+    assert 1_200_000 / C.grid_blocks(1_200_000) <= C.GROWN_BLOCK * C.SILHOUETTE_BLOCK_ROWS
+    rng = np.random.default_rng(2)
+    y = rng.normal(size=(65_536, 4))
+    left = pd.DataFrame({"rid": range(40), "label": 0, "v": list(y[:40])})
+    right = pd.DataFrame({"r_label": np.arange(len(y)) % 2, "r_v": list(y)})
+    tracemalloc.start()
+    out = C._block_sums(left, right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 2**20
+    distance = np.sqrt(((y - y[7]) ** 2).sum(axis=1))
+    assert np.allclose(out[out.rid == 7].dist_sum, [distance[::2].sum(), distance[1::2].sum()])
