@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskweave.operators import clustering as C
@@ -249,3 +250,16 @@ def test_silhouette_rows_travel_to_few_blocks():
     assert peak < 100 * 2**20
     distance = np.sqrt(((y - y[7]) ** 2).sum(axis=1))
     assert np.allclose(out[out.rid == 7].dist_sum, [distance[::2].sum(), distance[1::2].sum()])
+
+
+def test_restarts_and_cluster_counts_share_their_jobs(spark):
+    x = np.random.default_rng(3).normal(size=(400, 3))
+    rows = spark.createDataFrame([(i, Vectors.dense(v)) for i, v in enumerate(x)], ["id", "features"])
+    context, jobs = spark.sparkContext, {}
+    for restarts in (1, 12):
+        context.setJobGroup(f"restarts-{restarts}", "k-means")
+        fits = C.fit_kmeans_sweep(rows, (2, 4), restarts=restarts, seed=1)
+        jobs[restarts] = len(context.statusTracker().getJobIdsForGroup(f"restarts-{restarts}"))
+    context.setJobGroup("", "")
+    assert jobs[12] <= jobs[1] + 4
+    assert [len(fits[k].centres) for k in (2, 4)] == [2, 4] and fits[4].wcss < fits[2].wcss
