@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from riskweave.functions.ranking import hash_place, with_lowest
 from riskweave.operators import clustering as C
 from riskweave.operators import segments as G
 from riskweave.plans import segments as S
@@ -263,3 +264,39 @@ def test_restarts_and_cluster_counts_share_their_jobs(spark):
     context.setJobGroup("", "")
     assert jobs[12] <= jobs[1] + 4
     assert [len(fits[k].centres) for k in (2, 4)] == [2, 4] and fits[4].wcss < fits[2].wcss
+
+
+def test_only_few_rows_are_sorted_for_the_lowest_draws(spark):
+    rows = spark.range(20_000).withColumn("draw", F.xxhash64("id"))
+    few = with_lowest(rows, hash_place(F.col("draw")), 500)
+    assert few.count() < 1500
+    lowest = [r["id"] for r in rows.orderBy("draw").limit(500).collect()]
+    assert [r["id"] for r in few.orderBy("draw").limit(500).collect()] == lowest
+    # equal draws: too few may lie below the bound, then all rows stay
+    alike = rows.withColumn("draw", F.lit(2**62))
+    assert with_lowest(alike, hash_place(F.col("draw")), 500).count() == 20_000
+
+
+def test_reference_rows_are_the_smallest_hashes_of_each_label(spark):
+    rows = spark.range(9000).select("id", F.when(F.col("id") < 40, 1).otherwise(2).alias("label"), F.array(F.lit(0.0)).alias("v"))
+    got = C.reference_rows(rows, "id", 100)
+    assert set(got.id[got.label == 1]) == set(range(40))
+    lowest = rows.where("label = 2").orderBy(F.xxhash64("id"), "id").limit(100).collect()
+    assert set(got.id[got.label == 2]) == {r["id"] for r in lowest}
+
+
+def test_runs_with_the_same_centres_go_on_as_one():
+    a, b = np.array([[0.0, 1.0], [2.0, 3.0]]), np.array([[0.0, 1.0], [2.0, 3.5]])
+    assert [r.tolist() for r in C.different_runs([a, a[::-1], b, a + 1e-12], 1e-9)] == [a.tolist(), b.tolist()]
+
+
+def test_centre_sums_of_runs_of_different_size():
+    rng = np.random.default_rng(5)
+    x, runs = rng.normal(size=(300, 3)), [rng.normal(size=(k, 3)) for k in (2, 2, 5)] + [np.zeros((3, 3))]
+    got = np.split(C.centre_sums(x, runs), np.cumsum([2, 2, 5]))
+    for sums, centres in zip(got, runs):
+        away = ((x[:, None] - centres) ** 2).sum(axis=2)
+        nearest = away.argmin(axis=1)
+        assert np.allclose(sums[:, :3], [x[nearest == c].sum(axis=0) for c in range(len(centres))])
+        assert sums[:, 3].tolist() == np.bincount(nearest, minlength=len(centres)).tolist()
+        assert np.isclose(sums[:, 4].sum(), away.min(axis=1).sum())
