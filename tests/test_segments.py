@@ -237,6 +237,25 @@ def test_segmentations_are_compared_over_all_patients(spark):
     assert [r["method"] for r in rows if r["is_primary"]] == [max(expected, key=expected.get)]
 
 
+def test_comparing_segmentations_scores_every_patient_once(spark, monkeypatch):
+    scored, estimated = spark.sparkContext.accumulator(0), C.estimated_silhouettes
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                scored.add(len(batch))
+                yield batch
+        rows = estimated(*args)
+        return rows.mapInPandas(count, rows.schema)
+
+    monkeypatch.setattr(C, "estimated_silhouettes", counted)
+    clusters = spark.range(600).select(
+        F.col("id").alias("patient_id"), F.array(F.rand(1)).alias("vec"),
+        *[(F.col("id") % k).cast("int").alias(f"cluster_{m}") for m, k in (("kmeans", 2), ("hierarchical", 3))])
+    assert S.compared(spark, clusters, 2).count() == 2
+    assert scored.value == 2 * 600
+
+
 def test_silhouette_rows_travel_to_few_blocks():
     assert [C.grid_blocks(n) for n in (10, 4097, 50_000, 780_000)] == [1, 2, 12, 12]
     assert 1_200_000 / C.grid_blocks(1_200_000) <= C.GROWN_BLOCK * C.SILHOUETTE_BLOCK_ROWS
