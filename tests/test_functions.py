@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.draws import keyed_uniform
 from riskweave.functions.numeric import pearson, round_half_even
-from riskweave.functions.quantiles import exact_quantiles
+from riskweave.functions.quantiles import PARTIAL_SKETCHES, column_sketches, exact_quantiles
 from riskweave.functions.ranking import bucketed_row_number, bucketed_running_sum
 
 
@@ -33,6 +33,15 @@ def test_exact_quantiles_match_numpy_with_ties_and_narrowing(spark, max_rows):
             assert q[(c, p)] == pytest.approx(np.quantile(pdf[c], p), rel=1e-12, abs=1e-12)
 
 
+def test_sketches_of_different_columns_do_not_meet_in_one_task(spark):
+    rows = spark.range(0, 5000, 1, 200).select(F.col("id").alias("x"), (-F.col("id")).alias("y"), F.lit(None).cast("double").alias("z"))
+    sketches = column_sketches(rows, rows.columns, [0.5])
+    plan = sketches._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan and f"Coalesce {PARTIAL_SKETCHES}" in plan
+    found = {r["place"]: tuple(r)[1:] for r in sketches.collect()}
+    assert found == {0: (5000, 0, 4999, [2499]), 1: (5000, -4999, 0, [-2500]), 2: (0, None, None, None)}
+
+
 def test_exact_quantiles_empty_column(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert exact_quantiles(df, ["x"], [0.5]) == {("x", 0.5): None}
